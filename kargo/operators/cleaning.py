@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kargo.functions.text import (
+    is_decimal_with_exponent,
     is_missing,
     is_plain_decimal,
     normalize_key,
@@ -133,6 +134,7 @@ class SheetPipeline:
         agg = c.groupBy(U, P).agg(
             F.sum("n").alias("n_values"),
             F.sum(nn).alias("n_numeric"),
+            F.sum(F.when(is_decimal_with_exponent(F.col("value")), F.col("n")).otherwise(F.lit(0))).alias("n_coercible"),
             F.count(F.lit(1)).alias("n_distinct"),
             F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("v"))).alias("_mode"),
             F.max(F.when(hit(lo), x)).alias("_lo"),
@@ -149,6 +151,7 @@ class SheetPipeline:
                 F.when(F.col("n_numeric") == F.col("n_values"), F.lit("numeric")).otherwise(F.lit("text")).alias("kind"),
                 F.col("n_values").cast("long").alias("n_values"),
                 F.col("n_numeric").cast("long").alias("n_numeric"),
+                F.col("n_coercible").cast("long").alias("n_coercible"),
                 F.col("n_distinct").cast("long").alias("n_distinct"),
                 F.col("_mode.v").alias("mode_value"),
                 (-F.col("_mode.neg")).cast("long").alias("mode_count"),
