@@ -345,20 +345,7 @@ class SheetPipeline:
 
     @cached_property
     def stored_json(self) -> DataFrame:
-        """Each cleaned row as a JSON object: volume first under its header, then kept columns in order."""
-        seq = F.sequence(F.lit(0), F.col("width") - 1)
-        others = F.filter(seq, lambda i: _at("kept", i) & (i != F.col("volume_pos")))
-        keys = F.concat(F.array(_at("headers", "volume_pos")), F.transform(others, lambda i: _at("headers", i)))
-        vals = F.concat(
-            F.array(F.col("volume").cast("string")), F.transform(others, lambda i: F.coalesce(_at("filled", i), F.lit("")))
-        )
-        return self.cleaned.select(
-            U,
-            "baris_index",
-            F.lit("all_features").alias("kolom_nama"),
-            F.to_json(F.map_from_arrays(keys, vals)).alias("kolom_nilai"),
-            "n_routes",
-        )
+        return stored_json_rows(self.cleaned)
 
     # ------------------------------------------------------------ reporting
     @cached_property
@@ -380,3 +367,46 @@ class SheetPipeline:
                 F.coalesce(F.col("merged_rows"), F.lit(0)).cast("long").alias("merged_rows"),
             )
         )
+
+
+def stored_json_rows(cleaned: DataFrame) -> DataFrame:
+    """Each cleaned row as a JSON object: volume first under its header, then kept columns in order.
+
+    ``cleaned`` is ``SheetPipeline.cleaned`` (or that table read back after a
+    write).  Every value is text; missing becomes ''.
+    """
+    seq = F.sequence(F.lit(0), F.col("width") - 1)
+    others = F.filter(seq, lambda i: _at("kept", i) & (i != F.col("volume_pos")))
+    keys = F.concat(F.array(_at("headers", "volume_pos")), F.transform(others, lambda i: _at("headers", i)))
+    vals = F.concat(
+        F.array(F.col("volume").cast("string")), F.transform(others, lambda i: F.coalesce(_at("filled", i), F.lit("")))
+    )
+    return cleaned.select(
+        U,
+        "baris_index",
+        F.lit("all_features").alias("kolom_nama"),
+        F.to_json(F.map_from_arrays(keys, vals)).alias("kolom_nilai"),
+        "n_routes",
+    )
+
+
+def csv_lines(cleaned: DataFrame) -> DataFrame:
+    """Each upload's cleaned rows as CSV text lines, header first (``line`` -1).
+
+    Columns: volume under its header, then the other kept columns in order.
+    Fields holding a comma, quote or line break are quoted.
+    """
+    seq = F.sequence(F.lit(0), F.col("width") - 1)
+    others = F.filter(seq, lambda i: _at("kept", i) & (i != F.col("volume_pos")))
+
+    def quote(v: Column) -> Column:
+        v = F.coalesce(v, F.lit(""))
+        return F.when(v.rlike('[",\r\n]'), F.concat(F.lit('"'), F.replace(v, F.lit('"'), F.lit('""')), F.lit('"'))).otherwise(v)
+
+    header = F.concat(F.array(_at("headers", "volume_pos")), F.transform(others, lambda i: _at("headers", i)))
+    values = F.concat(F.array(F.col("volume").cast("string")), F.transform(others, lambda i: _at("filled", i)))
+    data = cleaned.select(U, F.col("baris_index").alias("line"), F.array_join(F.transform(values, quote), ",").alias("value"))
+    heads = cleaned.where(F.col("baris_index") == 0).select(
+        U, F.lit(-1).cast("long").alias("line"), F.array_join(F.transform(header, quote), ",").alias("value")
+    )
+    return heads.unionByName(data)

@@ -25,6 +25,7 @@ from kargo.operators.clustering import (
     silhouette,
 )
 from kargo.plans.sheets import sheet_pipeline
+from kargo.session import checkpoint_root
 
 U = "upload_file_id"
 
@@ -81,9 +82,15 @@ class ClusterJob:
     vectors: DataFrame  # gid, idx, features, x, mean, sd, z
     params: DataFrame  # gid, k, init
 
+    @cached_property
+    def table(self) -> DataFrame:
+        """The vectors, materialized once (checkpoint) for the fit and every measure."""
+        checkpoint_root(self.spark)
+        return self.vectors.checkpoint(eager=True)
+
     @cached_property
     def fit(self) -> KMeansFit:
-        return fit_kmeans(self.spark, self.vectors.select(GID, IDX, "z"), self.params)
+        return fit_kmeans(self.spark, self.table.select(GID, IDX, "z"), self.params)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -91,7 +98,7 @@ class ClusterJob:
 
     @cached_property
     def points(self) -> DataFrame:
-        return self.vectors.select(GID, IDX, "z")
+        return self.table.select(GID, IDX, "z")
 
     @cached_property
     def distances(self) -> DataFrame:
@@ -109,7 +116,7 @@ class ClusterJob:
 
     @cached_property
     def silhouette(self) -> DataFrame:
-        return silhouette(self.points, self.labels)
+        return silhouette(self.points, self.labels).checkpoint(eager=True)
 
     def silhouette_sampled(self, n: int = SILHOUETTE_SAMPLE) -> DataFrame:
         return silhouette(self.points, self.labels, sample_points(self.labels, n))
@@ -117,14 +124,14 @@ class ClusterJob:
     @cached_property
     def profiles(self) -> DataFrame:
         """Centroids in original units: mean of ``x`` per (group, cluster, feature)."""
-        j = self.vectors.select(GID, IDX, "features", "x").join(self.labels, [GID, IDX])
+        j = self.table.select(GID, IDX, "features", "x").join(self.labels, [GID, IDX])
         e = j.select(GID, "cluster", F.explode(F.arrays_zip("features", "x")).alias("e"))
         return e.groupBy(GID, "cluster", F.col("e.features").alias("feature")).agg(F.avg("e.x").alias("value"))
 
     @cached_property
     def records(self) -> DataFrame:
         """Assignments with distance and original feature values as a map."""
-        j = self.vectors.select(GID, IDX, "features", "x").join(self.distances, [GID, IDX])
+        j = self.table.select(GID, IDX, "features", "x").join(self.distances, [GID, IDX])
         return j.select(GID, IDX, "cluster", "distance", F.map_from_arrays("features", "x").alias("features"))
 
     @cached_property

@@ -330,3 +330,98 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
 
 def month_keys_for(df: DataFrame) -> DataFrame:
     return df.withColumn("month_key", month_key(F.col("month")))
+
+
+# ------------------------------------------------------------ reference SQL
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the queries whose result plain SQL states directly.  Tests compare the
+# Spark jobs with them.
+_REQ_MONTHS_SQL = """
+req(kind, target, w) AS (SELECT 'muat', DATE '2023-08-01', 3),
+months AS (
+  SELECT CAST(target - INTERVAL (lag) MONTH AS DATE) AS month, lag
+  FROM req, range(1, (SELECT w FROM req) + 1) t(lag)
+)"""
+
+REPEATED_STORED_ROWS_SQL = """
+SELECT upload_file_id, baris_index, count(*) AS n_copies,
+       count(DISTINCT kolom_nilai) AS n_distinct_values, list_sort(list(id)) AS ids
+FROM preprocessed_data
+GROUP BY upload_file_id, baris_index
+HAVING count(*) > 1
+"""
+
+KIND_MONTH_COVERAGE_SQL = """
+WITH u AS (
+  SELECT id, lower(trim(tipe_file)) AS tipe_file, make_date(tahun, bulan, 1) AS month,
+         lower(trim(status)) = 'processed' AS processed
+  FROM upload_files WHERE bulan BETWEEN 1 AND 12
+), rows_per AS (SELECT upload_file_id, count(*) AS n FROM preprocessed_data GROUP BY 1),
+ua AS (
+  SELECT tipe_file, month, count(*) AS n_uploads, count(*) FILTER (WHERE processed) AS n_processed,
+         coalesce(sum(CASE WHEN processed THEN coalesce(r.n, 0) ELSE 0 END), 0) AS n_stored_rows
+  FROM u LEFT JOIN rows_per r ON r.upload_file_id = u.id GROUP BY 1, 2
+), ra AS (
+  SELECT lower(trim(tipe_file)) AS tipe_file, make_date(tahun_prediksi, bulan_prediksi, 1) AS month,
+         count(*) FILTER (WHERE lower(trim(status)) = 'completed') AS n_completed_runs
+  FROM prediction_results WHERE bulan_prediksi BETWEEN 1 AND 12 GROUP BY 1, 2
+)
+SELECT coalesce(ua.tipe_file, ra.tipe_file) AS tipe_file, coalesce(ua.month, ra.month) AS month,
+       coalesce(n_uploads, 0) AS n_uploads, coalesce(n_processed, 0) AS n_processed,
+       coalesce(n_stored_rows, 0) AS n_stored_rows, coalesce(n_completed_runs, 0) AS n_completed_runs
+FROM ua FULL OUTER JOIN ra ON ua.tipe_file = ra.tipe_file AND ua.month = ra.month
+"""
+
+LOOKBACK_MONTHS_SQL = """
+SELECT id, CAST(lag AS INTEGER) AS lag,
+       CAST(make_date(tahun_prediksi, bulan_prediksi, 1) - INTERVAL (lag) MONTH AS DATE) AS month,
+       strftime(CAST(make_date(tahun_prediksi, bulan_prediksi, 1) - INTERVAL (lag) MONTH AS DATE), '%-m_%Y') AS month_key
+FROM prediction_results, range(1, 100) t(lag)
+WHERE window_size >= 1 AND lag <= window_size AND bulan_prediksi BETWEEN 1 AND 12
+"""
+
+ACTUAL_HISTORY_SQL = f"""
+WITH {_REQ_MONTHS_SQL}
+SELECT p.id, p.upload_file_id, p.baris_index, m.month, p.kolom_nilai
+FROM preprocessed_data p
+JOIN upload_files u ON u.id = p.upload_file_id
+JOIN months m ON make_date(u.tahun, u.bulan, 1) = m.month
+WHERE lower(trim(u.tipe_file)) = 'muat' AND lower(trim(u.status)) = 'processed' AND u.bulan BETWEEN 1 AND 12
+"""
+
+FORECAST_HISTORY_SQL = f"""
+WITH {_REQ_MONTHS_SQL}
+SELECT d.id, d.prediction_result_id, m.month, d.komoditas, d.volume_predicted
+FROM prediction_details d
+JOIN prediction_results r ON r.id = d.prediction_result_id
+JOIN months m ON make_date(r.tahun_prediksi, r.bulan_prediksi, 1) = m.month
+WHERE lower(trim(r.tipe_file)) = 'muat' AND lower(trim(r.status)) = 'completed'
+  AND r.bulan_prediksi BETWEEN 1 AND 12
+"""
+
+FALLBACK_HISTORY_SQL = f"""
+WITH {_REQ_MONTHS_SQL},
+actual_months AS (
+  SELECT DISTINCT m.month FROM preprocessed_data p
+  JOIN upload_files u ON u.id = p.upload_file_id
+  JOIN months m ON make_date(u.tahun, u.bulan, 1) = m.month
+  WHERE lower(trim(u.tipe_file)) = 'muat' AND lower(trim(u.status)) = 'processed' AND u.bulan BETWEEN 1 AND 12
+)
+SELECT d.id, d.prediction_result_id, m.month, d.komoditas, d.volume_predicted
+FROM prediction_details d
+JOIN prediction_results r ON r.id = d.prediction_result_id
+JOIN months m ON make_date(r.tahun_prediksi, r.bulan_prediksi, 1) = m.month
+WHERE lower(trim(r.tipe_file)) = 'muat' AND lower(trim(r.status)) = 'completed'
+  AND r.bulan_prediksi BETWEEN 1 AND 12
+  AND m.month NOT IN (SELECT month FROM actual_months)
+"""
+
+FORECASTS_AS_OBSERVATIONS_SQL = """
+SELECT d.id, d.prediction_result_id, lower(trim(r.tipe_file)) AS tipe_file,
+       make_date(r.tahun_prediksi, r.bulan_prediksi, 1) AS month,
+       trim(d.komoditas) AS commodity, d.volume_predicted AS volume
+FROM prediction_details d JOIN prediction_results r ON r.id = d.prediction_result_id
+WHERE lower(trim(r.status)) = 'completed' AND r.bulan_prediksi BETWEEN 1 AND 12
+  AND coalesce(trim(d.komoditas), '') <> ''
+  AND coalesce(d.volume_predicted, 0) > 0 AND isfinite(d.volume_predicted)
+"""

@@ -203,3 +203,71 @@ def route_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
         .agg(F.sum("volume").alias("volume"), F.count_distinct(U).alias("n_uploads"))
         .withColumn("n_uploads", F.col("n_uploads").cast("long"))
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# the sheet statistics that plain SQL states directly.  Tests compare the
+# Spark jobs with them.  WS is the Unicode whitespace class trimmed from cells.
+_WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
+
+_KEPT_CELLS_SQL = f"""
+r AS (SELECT DISTINCT ON (upload_file_id, row_idx) upload_file_id, row_idx, cells FROM sheet_rows),
+k AS (
+  SELECT upload_file_id, row_idx, cells FROM r
+  WHERE len(list_filter(cells, c -> c IS NOT NULL AND c <> '')) > 0
+),
+cells AS (
+  SELECT upload_file_id, row_idx, CAST(p - 1 AS INTEGER) AS col_pos, cells[p] AS value
+  FROM k, range(1, len(cells) + 1) t(p)
+),
+vals AS (
+  SELECT upload_file_id, col_pos, value,
+         regexp_matches(regexp_replace(value, '^{_WS}+|{_WS}+$', '', 'g'), '^[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)$') AS is_num
+  FROM cells WHERE value IS NOT NULL AND value <> ''
+),
+types AS (
+  SELECT upload_file_id, col_pos,
+         CASE WHEN count(*) FILTER (WHERE is_num) = count(*) THEN 'numeric' ELSE 'text' END AS kind,
+         count(*) FILTER (WHERE is_num) AS n_numeric, count(*) AS n_values
+  FROM vals GROUP BY 1, 2
+),
+kept_n AS (SELECT upload_file_id, count(*) AS n_rows FROM k GROUP BY 1)"""
+
+DROP_EMPTY_ROWS_SQL = """
+WITH r AS (SELECT DISTINCT ON (upload_file_id, row_idx) upload_file_id, row_idx, cells FROM sheet_rows),
+k AS (SELECT upload_file_id, row_idx, len(list_filter(cells, c -> c IS NOT NULL AND c <> '')) AS n_cells FROM r)
+SELECT upload_file_id, row_idx,
+       row_number() OVER (PARTITION BY upload_file_id ORDER BY row_idx) - 1 AS new_row_idx,
+       CAST(n_cells AS INTEGER) AS n_cells
+FROM k WHERE n_cells > 0
+"""
+
+COLUMN_TYPES_SQL = f"""
+WITH {_KEPT_CELLS_SQL}
+SELECT upload_file_id, col_pos, kind, n_numeric, n_values FROM types
+"""
+
+IMPUTE_MODE_SQL = f"""
+WITH {_KEPT_CELLS_SQL},
+counts AS (
+  SELECT v.upload_file_id, v.col_pos, v.value, count(*) AS n
+  FROM vals v JOIN types t USING (upload_file_id, col_pos) WHERE t.kind = 'text' GROUP BY 1, 2, 3
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY upload_file_id, col_pos ORDER BY n DESC, value) AS rk FROM counts
+)
+SELECT r.upload_file_id, r.col_pos, r.value AS fill_value, r.n AS fill_count, kn.n_rows - t.n_values AS n_missing
+FROM ranked r JOIN types t USING (upload_file_id, col_pos) JOIN kept_n kn USING (upload_file_id)
+WHERE rk = 1
+"""
+
+IMPUTE_MEDIAN_SQL = f"""
+WITH {_KEPT_CELLS_SQL}
+SELECT v.upload_file_id, v.col_pos,
+       median(CAST(regexp_replace(v.value, '^{_WS}+|{_WS}+$', '', 'g') AS DOUBLE)) AS fill_value,
+       any_value(kn.n_rows - t.n_values) AS n_missing
+FROM vals v JOIN types t USING (upload_file_id, col_pos) JOIN kept_n kn USING (upload_file_id)
+WHERE t.kind = 'numeric'
+GROUP BY 1, 2
+"""
