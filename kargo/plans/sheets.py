@@ -215,7 +215,7 @@ _KEPT_CELLS_SQL = f"""
 r AS (SELECT DISTINCT ON (upload_file_id, row_idx) upload_file_id, row_idx, cells FROM sheet_rows),
 k AS (
   SELECT upload_file_id, row_idx, cells FROM r
-  WHERE len(list_filter(cells, c -> c IS NOT NULL AND c <> '')) > 0
+  WHERE len(list_filter(cells, lambda c: c IS NOT NULL AND c <> '')) > 0
 ),
 cells AS (
   SELECT upload_file_id, row_idx, CAST(p - 1 AS INTEGER) AS col_pos, cells[p] AS value
@@ -236,7 +236,7 @@ kept_n AS (SELECT upload_file_id, count(*) AS n_rows FROM k GROUP BY 1)"""
 
 DROP_EMPTY_ROWS_SQL = """
 WITH r AS (SELECT DISTINCT ON (upload_file_id, row_idx) upload_file_id, row_idx, cells FROM sheet_rows),
-k AS (SELECT upload_file_id, row_idx, len(list_filter(cells, c -> c IS NOT NULL AND c <> '')) AS n_cells FROM r)
+k AS (SELECT upload_file_id, row_idx, len(list_filter(cells, lambda c: c IS NOT NULL AND c <> '')) AS n_cells FROM r)
 SELECT upload_file_id, row_idx,
        row_number() OVER (PARTITION BY upload_file_id ORDER BY row_idx) - 1 AS new_row_idx,
        CAST(n_cells AS INTEGER) AS n_cells
