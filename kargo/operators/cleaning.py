@@ -239,10 +239,16 @@ class SheetPipeline:
         )
 
     # ---------------------------------------------------------- filled rows
+    @cached_property
+    def numbered_filled_rows(self) -> DataFrame:
+        """``filled_rows`` with ``new_row_idx`` (gap-free position within the upload)."""
+        bucket = F.floor(F.col(R) / F.lit(self.bucket_rows)).cast("long")
+        return dense_position(self.filled_rows, [U], [R], bucket, "new_row_idx")
+
     @cached_property
     def filled_rows(self) -> DataFrame:
         """Kept rows with filled text, numeric values, raw role cells, keys and parsed volume."""
-        r = self.kept_rows.join(self.meta, U)
+        r = self.kept_raw.join(self.meta, U)
         seq = F.sequence(F.lit(0), F.col("width") - 1)
 
         def cell(i: Column) -> Column:
@@ -262,7 +268,6 @@ class SheetPipeline:
         return r.select(
             U,
             R,
-            "new_row_idx",
             "cells",
             "filled",
             "nums",

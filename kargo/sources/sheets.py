@@ -16,8 +16,12 @@ U, R, P = "upload_file_id", "row_idx", "col_pos"
 
 
 def distinct_rows(sheet_rows: DataFrame) -> DataFrame:
-    """Rows ingested more than once (same upload and row_idx) are exact copies; keep one."""
-    return sheet_rows.select(U, R, "cells").dropDuplicates([U, R])
+    """Rows ingested more than once (same upload and row_idx) are exact copies; keep one.
+
+    Because copies are identical, a plain hash-based ``distinct`` over the
+    whole row does it, with map-side de-duplication before the shuffle.
+    """
+    return sheet_rows.select(U, R, "cells").distinct()
 
 
 def upload_widths(rows: DataFrame) -> DataFrame:
