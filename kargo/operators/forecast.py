@@ -276,8 +276,11 @@ class ForecastPlan:
             F.col("month").asc(), F.col("o1").desc(), F.col("o2").desc(), F.col("o3").desc()
         )
         h = self.history.join(self.complete.select(RQ, "commodity"), [RQ, "commodity"], "left_semi")
+        # A literal bound lets the optimizer plan a per-group top-k before the shuffle.
+        max_w = self.requests.agg(F.max("w")).first()[0] or 0
         return (
             h.withColumn("pos", F.row_number().over(order))
+            .where(F.col("pos") <= F.lit(int(max_w)))
             .join(self.requests.select(RQ, "w"), RQ)
             .where(F.col("pos") <= F.col("w"))
             .drop("w")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kargo.functions.text import month_key, month_start, norm_label
@@ -25,6 +25,7 @@ from kargo.operators.forecast import (
     upload_months,
     valid,
 )
+from kargo.operators.windows import dense_position
 from kargo.sources.stored import decode_rows
 from kargo.sources.tables import Tables
 
@@ -176,9 +177,14 @@ def forecasts_as_observations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def union_history(spark: SparkSession, base: str) -> DataFrame:
+    """Valid actual and fallback observations with their order (``seq``) within the month.
+
+    ``seq`` is numbered in ordered buckets of equal first order key, so one
+    month's rows are never sorted in a single task.
+    """
     p = plan_for(spark, base)
-    seq = F.row_number().over(Window.partitionBy("month").orderBy("o1", "o2", "o3")) - 1
-    return p.history.select("source", "row_id", "month", seq.cast("long").alias("seq"), "commodity", "volume")
+    h = dense_position(p.history, ["month"], ["o1", "o2", "o3"], F.col("o1"), "seq")
+    return h.select("source", "row_id", "month", "seq", "commodity", "volume")
 
 
 def missing_months(spark: SparkSession, base: str) -> DataFrame:
