@@ -10,10 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode whitespace as a text-processing runtime sees it: the Unicode
-# White_Space set plus the four ASCII separator controls (0x1C-0x1F).
-_WS = r"[\s\x{1C}-\x{1F}]"
-STRIP_PATTERN = rf"(?U)^{_WS}+|{_WS}+$"
-WS_RUN_PATTERN = rf"(?U){_WS}+"
+# White_Space set (tab to carriage return, space, next line, no-break space,
+# ogham space, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space, ideographic space) plus the four
+# ASCII separator controls 0x1C-0x1F.  Spelled out as one class, which the
+# regex engine matches much faster than its Unicode-aware class mode.
+_WS = r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
+WS_RUN_PATTERN = rf"{_WS}+"
 
 # A plain decimal number as a sheet reader infers it: optional sign, digits
 # with an optional fraction, or a dot and digits.

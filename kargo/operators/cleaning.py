@@ -27,6 +27,7 @@ from kargo.functions.text import (
     to_double,
 )
 from kargo.operators.windows import DEFAULT_BUCKET_ROWS, dense_position
+from kargo.session import join_small, materialize
 from kargo.sources.sheets import assemble_cells, distinct_rows, sheet_positions, uploads_without_headers
 
 U, R, P = "upload_file_id", "row_idx", "col_pos"
@@ -59,9 +60,9 @@ class SheetPipeline:
     # ------------------------------------------------------------------ rows
     @cached_property
     def rows(self) -> DataFrame:
-        """Distinct raw rows with non-missing cell counts."""
+        """Distinct raw rows with non-missing cell counts (materialized: every stage reads it)."""
         non_missing = F.filter("cells", lambda c: ~is_missing(c))
-        return distinct_rows(self.sheet_rows).withColumn("n_cells", F.size(non_missing).cast("int"))
+        return materialize(distinct_rows(self.sheet_rows).withColumn("n_cells", F.size(non_missing).cast("int")))
 
     @cached_property
     def kept_raw(self) -> DataFrame:
@@ -97,10 +98,12 @@ class SheetPipeline:
     @cached_property
     def upload_counts(self) -> DataFrame:
         """Per upload: distinct rows, kept rows and the widest cells array, in one pass."""
-        return self.rows.groupBy(U).agg(
-            F.count(F.lit(1)).alias("raw_rows"),
-            F.count_if(F.col("n_cells") > 0).alias("n_kept_rows"),
-            F.max(F.size("cells")).alias("width"),
+        return materialize(
+            self.rows.groupBy(U).agg(
+                F.count(F.lit(1)).alias("raw_rows"),
+                F.count_if(F.col("n_cells") > 0).alias("n_kept_rows"),
+                F.max(F.size("cells")).alias("width"),
+            )
         )
 
     @cached_property
@@ -141,7 +144,7 @@ class SheetPipeline:
             F.max(F.when(hit(hi), x)).alias("_hi"),
         )
         kept_pos = F.row_number().over(Window.partitionBy(U).orderBy(P)) - 1
-        return (
+        return materialize(
             agg.join(self.positions, [U, P])
             .join(self.kept_counts, U)
             .select(
@@ -227,7 +230,7 @@ class SheetPipeline:
                 )
             ).alias("_p")
         )
-        return packed.join(self.roles, U).select(
+        return materialize(packed.join(self.roles, U).select(
             U,
             F.size("_p").alias("width"),
             F.col("_p.h").alias("headers"),
@@ -236,7 +239,7 @@ class SheetPipeline:
             F.col("_p.ft").alias("fill_text"),
             F.col("_p.fn").alias("fill_num"),
             *[f"{r}_pos" for r in ROLES],
-        )
+        ))
 
     # ---------------------------------------------------------- filled rows
     @cached_property
@@ -248,7 +251,7 @@ class SheetPipeline:
     @cached_property
     def filled_rows(self) -> DataFrame:
         """Kept rows with filled text, numeric values, raw role cells, keys and parsed volume."""
-        r = self.kept_raw.join(self.meta, U)
+        r = join_small(self.kept_raw, self.meta, U)
         seq = F.sequence(F.lit(0), F.col("width") - 1)
 
         def cell(i: Column) -> Column:
@@ -288,7 +291,7 @@ class SheetPipeline:
             F.min_by(F.struct("filled", "nums"), F.col(R)).alias("_first"),
         )
         m = self.meta.select(U, "headers", "kept", "numeric", "width", *[f"{x}_pos" for x in ROLES])
-        return g.join(m, U).select(
+        return join_small(g, m, U).select(
             *keys,
             *[_at("_first.filled", f"{x}_pos").alias(x) for x in ROLES[:3]],
             "volume",
@@ -356,7 +359,7 @@ class SheetPipeline:
     @cached_property
     def role_cells(self) -> DataFrame:
         """Kept rows with the raw (unfilled) cells of the four roles."""
-        r = self.kept_raw.join(self.roles, U)
+        r = join_small(self.kept_raw, materialize(self.roles), U)
         return r.select(U, R, *[_at("cells", f"{x}_pos").alias(x) for x in ROLES])
 
     @cached_property

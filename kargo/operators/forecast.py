@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kargo.functions.text import FLOAT_TEXT, float_text_value, month_key, month_start, norm_label, strip_ws
+from kargo.session import materialize
 from kargo.sources.stored import is_json_number, with_json_members
 
 RQ = "request_id"
@@ -171,7 +172,7 @@ class ForecastPlan:
 
     @cached_property
     def actual_months(self) -> DataFrame:
-        return self.actual_rows.select(RQ, "month").distinct()
+        return materialize(self.actual_rows.select(RQ, "month").distinct())
 
     @cached_property
     def forecast_rows(self) -> DataFrame:
@@ -216,7 +217,7 @@ class ForecastPlan:
             F.col("id").alias("o3"),
         )
         if not self.use_forecasts:
-            return actual
+            return materialize(actual)
         fc = forecast_observations(self.fallback_rows).select(
             RQ,
             F.lit("forecast").alias("source"),
@@ -228,7 +229,7 @@ class ForecastPlan:
             F.col("id").alias("o2"),
             F.lit(0).cast("long").alias("o3"),
         )
-        return actual.unionByName(fc)
+        return materialize(actual.unionByName(fc))
 
     @cached_property
     def missing(self) -> DataFrame:

@@ -25,7 +25,7 @@ from kargo.operators.clustering import (
     silhouette,
 )
 from kargo.plans.sheets import sheet_pipeline
-from kargo.session import checkpoint_root
+from kargo.session import checkpoint_root, join_small, materialize
 
 U = "upload_file_id"
 
@@ -66,7 +66,7 @@ def standardized_vectors(vectors: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("d", "m", "s"))).alias("_st"))
         .select(U, F.col("_st.m").alias("mean"), F.col("_st.s").alias("sd"))
     )
-    v = vectors.join(stats, U)
+    v = join_small(vectors, materialize(stats), U)
     z = F.transform(
         F.sequence(F.lit(0), F.size("x") - 1),
         lambda i: F.when(_at("sd", i) > 0, (_at("x", i) - _at("mean", i)) / _at("sd", i)).otherwise(F.lit(0.0)),

@@ -56,3 +56,31 @@ def path_join(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+def materialize(df):
+    """Cut lineage: write ``df`` to the shared checkpoint folder now and read it from there.
+
+    Used for intermediate tables that several later steps read, so the plan
+    above them runs once instead of once per reader, and a lost executor
+    never forces a recomputation from the source tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+# Largest number of rows a side may have to be broadcast to every task.
+BROADCAST_MAX_ROWS = 2_000_000
+
+
+def join_small(big, small, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS):
+    """Join ``big`` with a side expected to be small, broadcasting it only when its row count is within bound.
+
+    ``small`` should be materialized (its count is then cheap); beyond the
+    bound the join falls back to a regular shuffle join.
+    """
+    from pyspark.sql import functions as F
+
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
