@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kargo.functions.text import FLOAT_TEXT, float_text_value, month_key, month_start, norm_label, strip_ws
-from kargo.session import materialize
+from kargo.session import materialize, spread
 from kargo.sources.stored import is_json_number, with_json_members
 
 RQ = "request_id"
@@ -66,7 +66,7 @@ def extract_observations(
         lambda v: v > 0.0,
     )
     return (
-        with_json_members(stored, "kolom_nilai", "_members")
+        with_json_members(spread(stored), "kolom_nilai", "_members")
         .where(F.col("_members").isNotNull())
         .withColumn("commodity", F.coalesce(strip_ws(F.get(commodity, 0)["text"]), F.lit("")))
         .withColumn("volume", F.coalesce(F.get(volumes, 0), F.get(fallback, 0), F.lit(0.0)))
@@ -147,6 +147,7 @@ class ForecastPlan:
         runs: DataFrame | None = None,
         details: DataFrame | None = None,
         use_forecasts: bool = True,
+        observations: DataFrame | None = None,
     ):
         self.requests = requests
         self.uploads = uploads
@@ -154,6 +155,8 @@ class ForecastPlan:
         self.runs = runs
         self.details = details
         self.use_forecasts = use_forecasts and runs is not None and details is not None
+        # valid observations of the stored rows, when the caller already has them
+        self.observations = observations
 
     @cached_property
     def months(self) -> DataFrame:
@@ -198,13 +201,19 @@ class ForecastPlan:
         actual rows, (run, id) for forecasts.
         """
         needed = self.upload_requests.select("upload_file_id").distinct()
-        obs = valid(
-            extract_observations(
-                self.stored.join(needed, "upload_file_id", "left_semi").select(
-                    "id", "upload_file_id", "baris_index", "kolom_nilai"
+        if self.observations is not None:
+            obs = self.observations.join(needed, "upload_file_id", "left_semi")
+        else:
+            # materialized before filtering, so the extraction runs once
+            obs = valid(
+                materialize(
+                    extract_observations(
+                        self.stored.join(needed, "upload_file_id", "left_semi").select(
+                            "id", "upload_file_id", "baris_index", "kolom_nilai"
+                        )
+                    ).drop("kolom_nilai")
                 )
             )
-        ).drop("kolom_nilai")
         actual = obs.join(self.upload_requests, "upload_file_id").select(
             RQ,
             F.lit("actual").alias("source"),

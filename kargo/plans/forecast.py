@@ -26,6 +26,7 @@ from kargo.operators.forecast import (
     valid,
 )
 from kargo.operators.windows import dense_position
+from kargo.session import materialize
 from kargo.sources.stored import decode_rows
 from kargo.sources.tables import Tables
 
@@ -100,19 +101,31 @@ def stored_key_inventory(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def commodity_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
-    """Valid stored volume per kind, month and commodity over processed uploads."""
-    t = Tables(spark, base)
+def processed_observations(t: Tables) -> DataFrame:
+    """Valid observations of the stored rows of processed uploads (``id, upload_file_id, baris_index, commodity, volume``)."""
     up = upload_months(t.upload_files).where(F.col("processed"))
     stored = t.preprocessed_data.join(up.select("upload_file_id"), "upload_file_id", "left_semi")
-    obs = valid(extract_observations(stored)).join(up, "upload_file_id")
-    return obs.groupBy(F.col("kind").alias("tipe_file"), "month", "commodity").agg(
+    # materialized before filtering, so the extraction runs once (not again inside the filter)
+    obs = materialize(extract_observations(stored).select("id", "upload_file_id", "baris_index", "commodity", "volume"))
+    return valid(obs)
+
+
+def monthly_volume(obs: DataFrame, upload_files: DataFrame) -> DataFrame:
+    """Total, rows and uploads per kind, month and commodity of processed-upload observations."""
+    up = upload_months(upload_files).where(F.col("processed"))
+    return obs.join(up, "upload_file_id").groupBy(F.col("kind").alias("tipe_file"), "month", "commodity").agg(
         F.sum("volume").alias("total"),
         F.count(F.lit(1)).cast("long").alias("n_rows"),
         F.count_distinct("upload_file_id").cast("long").alias("n_uploads"),
     )
 
 
+def commodity_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
+    """Valid stored volume per kind, month and commodity over processed uploads."""
+    t = Tables(spark, base)
+    return monthly_volume(processed_observations(t), t.upload_files)
+
+
 def kind_month_coverage(spark: SparkSession, base: str) -> DataFrame:
     """Uploads, processed uploads, stored rows and completed runs per kind and month."""
     t = Tables(spark, base)
@@ -316,9 +329,10 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     """Forecast every kind and month from actual history; compare with the actual month total."""
     t = Tables(spark, base)
     uploads = upload_months(t.upload_files)
-    reqs = backtest_requests(uploads, t.preprocessed_data, 3)
-    p = ForecastPlan(reqs, uploads, t.preprocessed_data, use_forecasts=False)
-    actual = commodity_monthly_volume(spark, base).where(F.col("total") > 0)
+    reqs = materialize(backtest_requests(uploads, t.preprocessed_data, 3))
+    obs = materialize(processed_observations(t))
+    p = ForecastPlan(reqs, uploads, t.preprocessed_data, use_forecasts=False, observations=obs)
+    actual = monthly_volume(obs, t.upload_files).where(F.col("total") > 0)
     f = p.forecasts.join(reqs, RQ)
     return f.join(
         actual,

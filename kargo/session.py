@@ -84,3 +84,17 @@ def join_small(big, small, on, how: str = "inner", max_rows: int = BROADCAST_MAX
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def spread(df):
+    """Give CPU-heavy row work at least one partition per core.
+
+    A small input file is read as one or two partitions, which would run
+    per-row parsing on a single core; such inputs are redistributed
+    round-robin.  Inputs that already have enough partitions (any large
+    table) are returned unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+from kargo.session import spread
 
 
 def with_json_members(df: DataFrame, text: str = "kolom_nilai", out: str = "members") -> DataFrame:
@@ -53,7 +53,7 @@ def with_json_members(df: DataFrame, text: str = "kolom_nilai", out: str = "memb
 def decode_rows(stored: DataFrame) -> DataFrame:
     """Stored rows whose text is a JSON object, as ``fields`` map plus ``members`` array."""
     return (
-        with_json_members(stored, "kolom_nilai", "members")
+        with_json_members(spread(stored), "kolom_nilai", "members")
         .where(F.col("members").isNotNull())
         .withColumn(
             "fields",
@@ -65,5 +65,10 @@ def decode_rows(stored: DataFrame) -> DataFrame:
     )
 
 
+# SQL type names a JSON number decodes to (decimals carry their precision).
+_INTEGRAL_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
+
+
 def is_json_number(member: Column) -> Column:
-    return member["type"].rlike(NUMBER_TYPE)
+    t = member["type"]
+    return t.isin(*_INTEGRAL_TYPES) | F.startswith(t, F.lit("DECIMAL"))
