@@ -124,3 +124,23 @@ def test_distributed_fit_is_local_optimum(spark):
         cen = np.array([z[lab == c].mean(0) for c in range(3)])
         d2 = ((z[:, None, :] - cen[None]) ** 2).sum(-1)
         assert np.all(d2[np.arange(len(z)), lab] <= d2.min(1) + 1e-9)
+
+
+def test_upload_kmeans_is_local_optimum(spark, data_dir):
+    from kargo.plans.clustering import upload_cluster_job
+
+    job = upload_cluster_job(spark, f"{data_dir}/sf0.001")
+    rows = job.table.select("gid", "idx", "z").join(job.labels, ["gid", "idx"]).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.gid, []).append((r.cluster, r.z))
+    assert groups
+    for g, pts in groups.items():
+        lab = np.array([c for c, _ in pts])
+        z = np.array([zz for _, zz in pts])
+        assert set(lab) == {0, 1, 2}
+        cen = np.array([z[lab == c].mean(0) for c in range(3)])
+        d2 = ((z[:, None, :] - cen[None]) ** 2).sum(-1)
+        assert np.all(d2[np.arange(len(z)), lab] <= d2.min(1) + 1e-9), g
+    sizes = {(r.gid, r.cluster): r.size for r in job.sizes.collect()}
+    assert sum(sizes.values()) == len(rows)
