@@ -59,14 +59,18 @@ def path_join(base: str, *parts: str) -> str:
 
 
 def materialize(df):
-    """Cut lineage: write ``df`` to the shared checkpoint folder now and read it from there.
+    """Cut lineage: write ``df`` as Parquet under the shared checkpoint folder now and read it back.
 
     Used for intermediate tables that several later steps read, so the plan
     above them runs once instead of once per reader, and a lost executor
-    never forces a recomputation from the source tables.
+    never forces a recomputation from the source tables.  Writing a table
+    (rather than an RDD checkpoint) computes the plan exactly once and keeps
+    file statistics, so the planner can size later joins.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_work_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # Largest number of rows a side may have to be broadcast to every task.

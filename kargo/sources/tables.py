@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kargo.session import path_join
+from kargo.session import path_join, spread
 
 # Columns each job reads from the stored tables.
 TABLE_COLUMNS = {
@@ -33,13 +33,20 @@ def table_path(base: str, name: str) -> str:
     return path_join(base, f"{name}.parquet")
 
 
+# Tables whose rows are parsed (JSON) before any shuffle: small files of
+# these are spread over the cores right at the scan.
+PARSED_TABLES = {"preprocessed_data"}
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one stored table, keeping only the columns the jobs know about."""
     df = spark.read.parquet(table_path(base, name))
     wanted = TABLE_COLUMNS.get(name)
-    if wanted is None:
-        return df
-    return df.select(*[c for c in wanted if c in df.columns])
+    if wanted is not None:
+        df = df.select(*[c for c in wanted if c in df.columns])
+    if name in PARSED_TABLES:
+        df = spread(df)
+    return df
 
 
 @dataclass
