@@ -25,7 +25,7 @@ from kargo.operators.clustering import (
     silhouette,
 )
 from kargo.plans.sheets import sheet_pipeline
-from kargo.session import checkpoint_root, join_small, materialize
+from kargo.session import join_small, materialize
 
 U = "upload_file_id"
 
@@ -84,9 +84,8 @@ class ClusterJob:
 
     @cached_property
     def table(self) -> DataFrame:
-        """The vectors, materialized once (checkpoint) for the fit and every measure."""
-        checkpoint_root(self.spark)
-        return self.vectors.checkpoint(eager=True)
+        """The vectors, written once to the checkpoint folder for the fit and every measure."""
+        return materialize(self.vectors)
 
     @cached_property
     def fit(self) -> KMeansFit:
@@ -116,7 +115,7 @@ class ClusterJob:
 
     @cached_property
     def silhouette(self) -> DataFrame:
-        return silhouette(self.points, self.labels).checkpoint(eager=True)
+        return materialize(silhouette(self.points, self.labels))
 
     def silhouette_sampled(self, n: int = SILHOUETTE_SAMPLE) -> DataFrame:
         return silhouette(self.points, self.labels, sample_points(self.labels, n))
