@@ -352,8 +352,8 @@ def month_keys_for(df: DataFrame) -> DataFrame:
     return df.withColumn("month_key", month_key(F.col("month")))
 
 
-# ------------------------------------------------------------ reference SQL
-# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# ------------------------------------------------------------ results as SQL
+# The same results stated in plain SQL (DuckDB dialect, tables as views under their own names) for
 # the queries whose result plain SQL states directly.  Tests compare the
 # Spark jobs with them.
 _REQ_MONTHS_SQL = """

@@ -205,8 +205,8 @@ def route_monthly_volume(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# ------------------------------------------------------------ reference SQL
-# Reference SQL (DuckDB dialect, tables as views under their own names) for
+# ------------------------------------------------------------ results as SQL
+# The same results stated in plain SQL (DuckDB dialect, tables as views under their own names) for
 # the sheet statistics that plain SQL states directly.  Tests compare the
 # Spark jobs with them.  WS is the Unicode whitespace class trimmed from cells.
 _WS = r"[\s\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}\x{1c}-\x{1f}]"
