@@ -60,3 +60,35 @@ class Tables:
         if name.startswith("_") or name not in TABLE_COLUMNS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str = "id",
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read one stored table from a database over JDBC, split into parallel range reads.
+
+    The id range is read first (one small query), then the table is read in
+    ``num_partitions`` ranges of ``partition_column``; filters applied later
+    are pushed into each range query.  Columns are pruned as for Parquet.
+    """
+    props = dict(properties or {})
+    bounds = spark.read.jdbc(
+        url, f"(SELECT MIN({partition_column}) AS lo, MAX({partition_column}) AS hi FROM {name}) b", properties=props
+    ).first()
+    parts = num_partitions or spark.sparkContext.defaultParallelism
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, name, properties=props)
+    else:
+        df = spark.read.jdbc(
+            url, name, column=partition_column, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+            numPartitions=parts, properties=props,
+        )
+    wanted = TABLE_COLUMNS.get(name)
+    if wanted is None:
+        return df
+    return df.select(*[c for c in wanted if c in df.columns])
