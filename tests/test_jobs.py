@@ -13,7 +13,10 @@ def test_forecast_runs_rerun_redoes_nothing(spark, data_dir):
     out = tempfile.mkdtemp(prefix="kargo-runs-")
     first = sorted(map(tuple, io_jobs.run_forecast_requests(spark, base, out)
                        .select("prediction_result_id", "komoditas", "volume_predicted").collect()), key=repr)
-    runs = spark.read.parquet(os.path.join(out, "prediction_results"))
+    root = os.path.join(out, "prediction_results")
+    latest = max(int(n.split("=")[1]) for n in os.listdir(root) if n.startswith("version="))
+    runs = spark.read.parquet(os.path.join(root, f"version={latest}"))
+    assert latest == 1
     assert runs.where(F.lower(F.trim("status")) == "pending").count() == 0
     want = {(r.prediction_result_id, r.komoditas) for r in forecast.run_pending_forecasts(spark, base).collect()}
     pending_ids = {r.id for r in spark.read.parquet(os.path.join(base, "prediction_results.parquet"))
