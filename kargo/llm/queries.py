@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kargo.llm import mixing, quality, secrets, urls
+from kargo.llm import mixing, near_copies, quality, secrets, urls
+from kargo.llm.pieces import Pieces
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -53,3 +54,17 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = table(spark, folder, "pages").select("page_id", "url", F.regexp_extract(urls.path_of(F.col("url")), "/([0-9]{1,18})", 1).alias("doc"))
     labelled = pages.join(labels, F.expr("try_cast(doc AS long)") == F.col("doc_id"), "left")
     return urls.judge_urls(labelled, HOST_RULES, F.col("good")).select("row.page_id", "host", "path", "rule", "verdict", "template")
+
+
+def document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Class of copies and near copies of every document."""
+    return near_copies.copy_classes(table(spark, folder, "documents"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    coder = Pieces(spark)
+    encoded = table(spark, folder, "documents").select("doc_id", "text", coder.encode(F.col("text")).alias("ids"))
+    return encoded.select(
+        "doc_id", F.size("ids").alias("n_ids"), "ids", coder.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("restored")
+    )
