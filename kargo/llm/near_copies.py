@@ -36,7 +36,9 @@ from kargo.llm.graph import components
 from kargo.llm.shingles import U64
 from kargo.session import materialize
 
-SAMPLES, BANDS, ROWS = 64, 24, 6
+# Samples drawn, bands, and samples that make a band: for whole texts, and for what sets two texts apart.
+TEXT_BANDS = (64, 24, 6)
+DIFFERENCE_BANDS = (32, 8, 4)
 DF_BUCKETS = 1 << 18
 TRIPLES = 1 << 16
 
@@ -55,9 +57,9 @@ class Sampler:
         idf = self.lowest + (1 - self.lowest) * np.log(share) / np.log(self.common)
         return (1 + np.log(counts)) * idf
 
-    def signatures(self, keys: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
-        """``SAMPLES`` draws for each of ``n`` texts; 0 for a text without shingles."""
-        out = np.zeros((n, SAMPLES), np.uint32)
+    def signatures(self, keys: np.ndarray, weights: np.ndarray, n: int, samples: int) -> np.ndarray:
+        """``samples`` draws for each of ``n`` texts; 0 for a text without shingles."""
+        out = np.zeros((n, samples), np.uint32)
         if not len(keys):
             return out
         places, ids = shingles.text_places(keys), shingles.shingle_ids(keys)
@@ -70,7 +72,7 @@ class Sampler:
         plain = order(np.log(c) - r * (1 - beta))
         other = np.flatnonzero(np.abs(weights - 1) > 1e-9)
         ln_weight = np.log(weights[other])
-        for k, factor in enumerate(rng.integers(1 << 62, 1 << 63, SAMPLES, dtype=np.int64).astype(U64) | U64(1)):
+        for k, factor in enumerate(rng.integers(1 << 62, 1 << 63, samples, dtype=np.int64).astype(U64) | U64(1)):
             h = ids * factor
             h = (h ^ (h >> U64(31))) * factor
             triple = (h >> U64(48)).astype(np.int64)
@@ -85,13 +87,13 @@ class Sampler:
         return out
 
 
-def band_keys(signatures: np.ndarray) -> np.ndarray:
-    """One key per band: a hash of ``ROWS`` of the samples."""
+def band_keys(signatures: np.ndarray, bands: int, rows: int) -> np.ndarray:
+    """One key per band: a hash of ``rows`` of the samples."""
     rng = np.random.default_rng(12)
-    keys = np.zeros((len(signatures), BANDS), U64)
-    for band in range(BANDS):
+    keys = np.zeros((len(signatures), bands), U64)
+    for band in range(bands):
         key = np.full(len(signatures), band, U64)
-        for sample in rng.permutation(SAMPLES)[:ROWS]:
+        for sample in rng.permutation(signatures.shape[1])[:rows]:
             key = shingles.mixed(key * U64(shingles.BASE) + signatures[:, sample].astype(U64))
         keys[:, band] = key
     return keys.view(np.int64)
@@ -132,10 +134,11 @@ def text_bands(text: Column, sampler) -> Column:
         for data, offsets in shingles.text_blocks(texts):
             keys, counts = shingles.shingle_table(data, offsets)
             weights = sampler.value.weights(shingles.shingle_ids(keys), counts)
-            signed = sampler.value.signatures(keys, weights, len(offsets) - 1)
+            samples, *shape = TEXT_BANDS
+            signed = sampler.value.signatures(keys, weights, len(offsets) - 1, samples)
             present = np.zeros(len(offsets) - 1, bool)
             present[shingles.text_places(keys)] = True
-            out.append(as_lists(band_keys(signed), present))
+            out.append(as_lists(band_keys(signed, *shape), present))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
 
     return bands(text)
@@ -174,7 +177,8 @@ def similarity(left: pa.Array, right: pa.Array, sampler: Sampler) -> tuple[pa.Ar
     rest = keys[single]
     present = np.zeros(n, bool)
     present[shingles.text_places(rest)] = True
-    bands = band_keys(sampler.signatures(rest, np.ones(len(rest)), n))
+    samples, *shape = DIFFERENCE_BANDS
+    bands = band_keys(sampler.signatures(rest, np.ones(len(rest)), n, samples), *shape)
     return pa.array(shared / np.maximum(total, 1e-12)), as_lists(bands, present)
 
 
@@ -194,7 +198,8 @@ def copy_classes(docs: DataFrame, text: str = "text", min_similarity: float = 0.
     nodes = materialize(nodes)
     pairs = materialize(met(nodes.select(F.explode("bands").alias("key"), "node", "rank")))
     wanted = pairs.select("node").unionByName(pairs.select(F.col("leader").alias("node"))).distinct()
-    texts = materialize(named.select("node", "text").join(wanted, "node", "left_semi").dropDuplicates(["node"]))
+    # The list of candidates grows with the corpus, so it is never broadcast.
+    texts = materialize(named.select("node", "text").join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]))
     ranks, seen, links = nodes.select("node", "rank"), pairs, None
     while not pairs.isEmpty():
         both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("other")), "leader")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kargo.llm import mixing, near_copies, quality, secrets, urls
+from kargo.llm import mixing, near_copies, neighbours, quality, scoring, secrets, urls, warc
 from kargo.llm.pieces import Pieces
+from kargo.session import fresh_work_dir
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,3 +69,24 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select(
         "doc_id", F.size("ids").alias("n_ids"), "ids", coder.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("restored")
     )
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of every document; a seventh, chosen by a checksum of the id, is held out."""
+    checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary"))
+    return scoring.score_texts(table(spark, folder, "documents"), checksum % 7 == 2)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to WARC archives and read back from them."""
+    work = fresh_work_dir(spark, "warc")
+    warc.write_archives(table(spark, folder, "pages"), f"{work}/streams")
+    found = warc.read_records(warc.normalise(spark, f"{work}/streams", f"{work}/records"))
+    return found.select(
+        warc.page_of(F.col("record_id")).alias("page_id"), "payload_bytes", "payload_digest", "record_type", warc.page_of(F.col("refers_to")).alias("refers_to")
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
