@@ -117,3 +117,15 @@ def month_key(month: Column) -> Column:
 def norm_label(c: Column) -> Column:
     """Kinds and statuses compare ignoring case and outer blanks."""
     return F.lower(strip_ws(c))
+
+
+def unique_names(names: Column) -> Column:
+    """Names of an array made distinct: one that an earlier place has taken gets the next free ``.1``, ``.2``, ... ."""
+
+    def free(taken: Column, name: Column) -> Column:
+        others = F.transform(F.sequence(F.lit(1), F.size(names) + 1), lambda k: F.concat(name, F.lit("."), k.cast("string")))
+        open_ones = F.filter(others, lambda c: ~F.array_contains(taken, c) & ~F.array_contains(names, c))
+        return F.when(F.array_contains(taken, name), F.get(open_ones, F.lit(0))).otherwise(name)
+
+    distinct = F.aggregate(names, F.array().cast("array<string>"), lambda taken, name: F.concat(taken, F.array(free(taken, name))))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), distinct).otherwise(names)

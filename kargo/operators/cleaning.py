@@ -25,9 +25,10 @@ from kargo.functions.text import (
     normalize_key,
     parse_volume,
     to_double,
+    unique_names,
 )
 from kargo.operators.windows import DEFAULT_BUCKET_ROWS, dense_position
-from kargo.session import join_small, materialize
+from kargo.session import materialize
 from kargo.sources.sheets import assemble_cells, distinct_rows, sheet_positions, uploads_without_headers
 
 U, R, P = "upload_file_id", "row_idx", "col_pos"
@@ -251,7 +252,7 @@ class SheetPipeline:
     @cached_property
     def filled_rows(self) -> DataFrame:
         """Kept rows with filled text, numeric values, raw role cells, keys and parsed volume."""
-        r = join_small(self.kept_raw, self.meta, U)
+        r = self.kept_raw.join(self.meta, U)
         seq = F.sequence(F.lit(0), F.col("width") - 1)
 
         def cell(i: Column) -> Column:
@@ -291,7 +292,7 @@ class SheetPipeline:
             F.min_by(F.struct("filled", "nums"), F.col(R)).alias("_first"),
         )
         m = self.meta.select(U, "headers", "kept", "numeric", "width", *[f"{x}_pos" for x in ROLES])
-        return join_small(g, m, U).select(
+        return g.join(m, U).select(
             *keys,
             *[_at("_first.filled", f"{x}_pos").alias(x) for x in ROLES[:3]],
             "volume",
@@ -327,7 +328,7 @@ class SheetPipeline:
             F.transform(seq, lambda i: F.struct(i.alias("i"), _at("headers", i).alias("k"), _at("filled", i).alias("v"))),
             lambda e: _at("kept", e["i"]) & ~F.array_contains(role_pos, e["i"]),
         )
-        cells = F.map_from_arrays(F.transform(entries, lambda e: e["k"]), F.transform(entries, lambda e: e["v"]))
+        cells = F.map_from_arrays(unique_names(F.transform(entries, lambda e: e["k"])), F.transform(entries, lambda e: e["v"]))
         return self.ordered.select(
             U,
             "baris_index",
@@ -359,7 +360,7 @@ class SheetPipeline:
     @cached_property
     def role_cells(self) -> DataFrame:
         """Kept rows with the raw (unfilled) cells of the four roles."""
-        r = join_small(self.kept_raw, materialize(self.roles), U)
+        r = self.kept_raw.join(materialize(self.roles), U)
         return r.select(U, R, *[_at("cells", f"{x}_pos").alias(x) for x in ROLES])
 
     @cached_property
@@ -393,7 +394,7 @@ def stored_json_rows(cleaned: DataFrame) -> DataFrame:
         U,
         "baris_index",
         F.lit("all_features").alias("kolom_nama"),
-        F.to_json(F.map_from_arrays(keys, vals)).alias("kolom_nilai"),
+        F.to_json(F.map_from_arrays(unique_names(keys), vals)).alias("kolom_nilai"),
         "n_routes",
     )
 

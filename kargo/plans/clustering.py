@@ -25,7 +25,8 @@ from kargo.operators.clustering import (
     silhouette,
 )
 from kargo.plans.sheets import sheet_pipeline
-from kargo.session import join_small, materialize
+from kargo.functions.text import unique_names
+from kargo.session import materialize
 
 U = "upload_file_id"
 
@@ -66,7 +67,7 @@ def standardized_vectors(vectors: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("d", "m", "s"))).alias("_st"))
         .select(U, F.col("_st.m").alias("mean"), F.col("_st.s").alias("sd"))
     )
-    v = join_small(vectors, materialize(stats), U)
+    v = vectors.join(materialize(stats), U)
     z = F.transform(
         F.sequence(F.lit(0), F.size("x") - 1),
         lambda i: F.when(_at("sd", i) > 0, (_at("x", i) - _at("mean", i)) / _at("sd", i)).otherwise(F.lit(0.0)),
@@ -123,7 +124,7 @@ class ClusterJob:
     @cached_property
     def profiles(self) -> DataFrame:
         """Centroids in original units: mean of ``x`` per (group, cluster, feature)."""
-        j = self.table.select(GID, IDX, "features", "x").join(self.labels, [GID, IDX])
+        j = self.table.select(GID, IDX, unique_names(F.col("features")).alias("features"), "x").join(self.labels, [GID, IDX])
         e = j.select(GID, "cluster", F.explode(F.arrays_zip("features", "x")).alias("e"))
         return e.groupBy(GID, "cluster", F.col("e.features").alias("feature")).agg(F.avg("e.x").alias("value"))
 
@@ -131,7 +132,7 @@ class ClusterJob:
     def records(self) -> DataFrame:
         """Assignments with distance and original feature values as a map."""
         j = self.table.select(GID, IDX, "features", "x").join(self.distances, [GID, IDX])
-        return j.select(GID, IDX, "cluster", "distance", F.map_from_arrays("features", "x").alias("features"))
+        return j.select(GID, IDX, "cluster", "distance", F.map_from_arrays(unique_names(F.col("features")), "x").alias("features"))
 
     @cached_property
     def status(self) -> DataFrame:

@@ -330,7 +330,7 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     uploads = upload_months(t.upload_files)
     reqs = materialize(backtest_requests(uploads, t.preprocessed_data, 3))
-    obs = materialize(processed_observations(t))
+    obs = processed_observations(t)
     p = ForecastPlan(reqs, uploads, t.preprocessed_data, use_forecasts=False, observations=obs)
     actual = monthly_volume(obs, t.upload_files).where(F.col("total") > 0)
     f = p.forecasts.join(reqs, RQ)

@@ -48,8 +48,8 @@ def impute_features(spark: SparkSession, base: str) -> DataFrame:
 
 def smooth(plan: FeaturePlan, w: int = DEFAULT_WINDOW) -> DataFrame:
     """Trailing mean of every feature over each upload's kept rows, ``w`` rows wide."""
-    m = plan.matrix.select(U, "new_row_idx", "feature", "value")
-    return trailing_mean(m, [U, "feature"], "new_row_idx", "value", w, "moving_avg")
+    m = plan.matrix.select(U, "new_row_idx", "col_pos", "feature", "value")
+    return trailing_mean(m, [U, "col_pos", "feature"], "new_row_idx", "value", w, "moving_avg").drop("col_pos")
 
 
 def moving_average(spark: SparkSession, base: str) -> DataFrame:
@@ -76,6 +76,10 @@ def smooth_upload(spark: SparkSession, base: str) -> DataFrame:
 
 
 def smoothing_summary(spark: SparkSession, base: str) -> DataFrame:
-    return feature_plan(spark, base).summary.select(
-        U, "total_rows", "features", "used_encoding", "status", "reason", F.col("total_rows").alias("n_rows")
-    )
+    """Per upload, failed ones included: kept rows, features, whether they were encoded, and why there are none."""
+    plan = feature_plan(spark, base)
+    chosen = plan.summary.select(U, "features", "used_encoding")
+    rows = plan.sheets.upload_counts.select(U, F.coalesce("n_kept_rows", F.lit(0)).cast("long").alias("total_rows"))
+    found = rows.join(chosen, U, "left").withColumn("features", F.coalesce("features", F.array().cast("array<string>")))
+    status = F.when(F.size("features") > 0, "ok").when(F.col("total_rows") == 0, "no rows").otherwise("no features")
+    return found.select(U, "total_rows", "features", F.coalesce("used_encoding", F.lit(False)).alias("used_encoding"), status.alias("status"))

@@ -40,6 +40,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(current)
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="kargo-ckpt-")
     sc.setCheckpointDir(folder)
     spark.conf.set("spark.checkpoint.dir", folder)
@@ -73,32 +75,11 @@ def materialize(df):
     return spark.read.parquet(path)
 
 
-# Largest number of rows a side may have to be broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose write has finished, oldest first.
 
-
-def join_small(big, small, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS):
-    """Join ``big`` with a side expected to be small, broadcasting it only when its row count is within bound.
-
-    ``small`` should be materialized (its count is then cheap); beyond the
-    bound the join falls back to a regular shuffle join.
-    """
-    from pyspark.sql import functions as F
-
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
-def spread(df):
-    """Give CPU-heavy row work at least one partition per core.
-
-    A small input file is read as one or two partitions, which would run
-    per-row parsing on a single core; such inputs are redistributed
-    round-robin.  Inputs that already have enough partitions (any large
-    table) are returned unchanged, without a shuffle.
+    A write that was stopped leaves a folder without the success marker.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker) or []
+    return [f.getPath().getParent().toString() for f in sorted(found, key=lambda f: f.getModificationTime())]

@@ -23,7 +23,8 @@ def with_json_members(df: DataFrame, text: str = "kolom_nilai", out: str = "memb
     non-object input.  The parsed array is materialized as a column first so
     the de-duplication lambdas never re-parse the JSON.
     """
-    parsed = F.from_json(F.col(text), "map<string,variant>")
+    whole = F.from_json(F.concat(F.lit("["), F.col(text), F.lit("]")), "array<map<string,variant>>", {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(whole) == 1, F.get(whole, F.lit(0)))
     raw_col = f"_{out}_raw"
     with_raw = df.withColumn(
         raw_col,

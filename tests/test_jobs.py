@@ -6,17 +6,24 @@ import tempfile
 from pyspark.sql import functions as F
 
 from kargo.plans import forecast, io_jobs
+from kargo.session import finished_folders
+
+
+def stopped_write(*path: str) -> None:
+    """Leave what a write leaves that was stopped before it finished."""
+    os.makedirs(os.path.join(*path, "_temporary", "0"))
 
 
 def test_forecast_runs_rerun_redoes_nothing(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     out = tempfile.mkdtemp(prefix="kargo-runs-")
+    stopped_write(out, "prediction_details", "copy-stopped")
+    stopped_write(out, "prediction_results", "version-stopped")
     first = sorted(map(tuple, io_jobs.run_forecast_requests(spark, base, out)
                        .select("prediction_result_id", "komoditas", "volume_predicted").collect()), key=repr)
     root = os.path.join(out, "prediction_results")
-    latest = max(int(n.split("=")[1]) for n in os.listdir(root) if n.startswith("version="))
-    runs = spark.read.parquet(os.path.join(root, f"version={latest}"))
-    assert latest == 1
+    (latest,) = finished_folders(spark, os.path.join(root, "version-*"))
+    runs = spark.read.parquet(latest)
     assert runs.where(F.lower(F.trim("status")) == "pending").count() == 0
     want = {(r.prediction_result_id, r.komoditas) for r in forecast.run_pending_forecasts(spark, base).collect()}
     pending_ids = {r.id for r in spark.read.parquet(os.path.join(base, "prediction_results.parquet"))
@@ -30,17 +37,19 @@ def test_forecast_runs_rerun_redoes_nothing(spark, data_dir):
 def test_chained_forecast_resumes(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     state = tempfile.mkdtemp(prefix="kargo-chain-")
+    stopped_write(state, "step-0-stopped")
     targets = [(2026, 1), (2026, 2), (2026, 3)]
     a = sorted(map(tuple, io_jobs.forecast_chained_job(spark, base, "muat", targets, 3, state).collect()), key=repr)
-    steps = sorted(n for n in os.listdir(state) if n.startswith("step="))
+    steps = sorted(n for n in os.listdir(state) if n.startswith("step-"))
     b = sorted(map(tuple, io_jobs.forecast_chained_job(spark, base, "muat", targets, 3, state).collect()), key=repr)
     assert a == b
-    assert len(steps) == len({r[0] for r in a})
+    assert len(steps) == 1 + len({r[0] for r in a})
 
 
 def test_clean_rerun_leaves_same_rows(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="kargo-clean-")
+    stopped_write(out, "preprocessed_data", "copy-stopped")
     r1 = io_jobs.clean_uploads_job(spark, base, out)
     rows1 = sorted((r.upload_file_id, r.baris_index, r.kolom_nilai) for r in r1.stored.collect())
     r2 = io_jobs.clean_uploads_job(spark, base, out)
