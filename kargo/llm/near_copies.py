@@ -37,8 +37,9 @@ from kargo.llm.shingles import U64
 from kargo.session import materialize
 
 # Samples drawn, bands, and samples that make a band: for whole texts, and for what sets two texts apart.
+# The second kind takes longer bands, as random edits of one popular text overlap a good deal by chance.
 TEXT_BANDS = (64, 24, 6)
-DIFFERENCE_BANDS = (32, 8, 4)
+DIFFERENCE_BANDS = (32, 8, 8)
 DF_BUCKETS = 1 << 18
 TRIPLES = 1 << 16
 
