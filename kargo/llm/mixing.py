@@ -111,7 +111,9 @@ def mix(
     keyed = docs.select(
         F.struct("*").alias("row"), F.col("source"), word_count(F.col("text")).alias("size"), key.alias("key")
     ).withColumn("range", F.floor(F.log("key") * KEY_RANGES))
-    small = materialize(keyed.drop("row"))
+    # Written with the rows, so that no text is split into words twice.
+    keyed = materialize(keyed)
+    small = keyed.drop("row")
     sizes = small.groupBy("source").agg(F.sum("size").alias("source_size"))
     ends = materialize(cutoffs(small, source_targets(sizes, weights, share, max_epochs)))
     extra = (F.col("range") < F.col("last_range")) | ((F.col("range") == F.col("last_range")) & (F.col("key") <= F.col("last_key")))
