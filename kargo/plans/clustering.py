@@ -118,6 +118,12 @@ class ClusterJob:
     def silhouette(self) -> DataFrame:
         return materialize(silhouette(self.points, self.labels))
 
+    @cached_property
+    def defined(self) -> DataFrame:
+        """Groups whose silhouette is defined: at least two clusters, and fewer clusters than points."""
+        counts = self.sizes.groupBy(GID).agg(F.count("*").alias("k"), F.sum("size").alias("n"))
+        return counts.where("k >= 2 AND k < n").select(GID)
+
     def silhouette_sampled(self, n: int = SILHOUETTE_SAMPLE) -> DataFrame:
         return silhouette(self.points, self.labels, sample_points(self.labels, n))
 
@@ -137,7 +143,7 @@ class ClusterJob:
     @cached_property
     def status(self) -> DataFrame:
         """Per group: 'completed', or 'failed' with a reason (fit refused or silhouette undefined)."""
-        ok = self.silhouette.select(GID, F.lit("completed").alias("status"), F.lit(None).cast("string").alias("reason"))
+        ok = self.defined.select(GID, F.lit("completed").alias("status"), F.lit(None).cast("string").alias("reason"))
         refused = self.fit.failed.select(GID, F.lit("failed").alias("status"), "reason")
         undefined = (
             self.params.select(GID)
@@ -149,7 +155,7 @@ class ClusterJob:
 
     def completed(self, df: DataFrame) -> DataFrame:
         """Rows of groups whose clustering succeeded (silhouette defined)."""
-        return df.join(self.silhouette.select(GID), GID, "left_semi")
+        return df.join(self.defined, GID, "left_semi")
 
 
 def upload_cluster_job(spark: SparkSession, base: str, k: int = DEFAULT_K, init: str = "k-means++") -> ClusterJob:
@@ -250,5 +256,5 @@ def kmeans_k_sweep(spark: SparkSession, base: str) -> DataFrame:
     job = ClusterJob(spark, vec, params)
     m = job.inertia.join(job.silhouette.select(GID, "silhouette"), GID, "left")
     return m.select(
-        (F.col(GID) / 100).cast("long").alias(U), (F.col(GID) % 100).cast("int").alias("k"), "inertia", "silhouette", "n_rows"
+        F.expr(f"{GID} div 100").alias(U), (F.col(GID) % 100).cast("int").alias("k"), "inertia", "silhouette", "n_rows"
     )

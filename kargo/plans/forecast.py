@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kargo.functions.text import month_key, month_start, norm_label
+from kargo.functions.text import month_start, norm_label
 from kargo.operators.forecast import (
     RQ,
     ForecastPlan,
@@ -281,6 +281,27 @@ def run_pending_forecasts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def request_status(plan: ForecastPlan) -> DataFrame:
+    """Per request: whether it gives forecasts, else why not and which months are missing.
+
+    ``status`` is 'invalid request', 'missing months', 'no complete commodity' or 'ok'.
+    """
+    found = plan.status.drop("n_complete").join(plan.consistency, RQ).join(plan.requests, RQ)
+    valid_request = F.coalesce(F.col("target").isNotNull() & (F.col("w") >= 1), F.lit(False))
+    status = (
+        F.when(~valid_request, "invalid request")
+        .when(F.size("missing_keys") > 0, "missing months")
+        .when(F.col("n_complete") == 0, "no complete commodity")
+        .otherwise("ok")
+    )
+    return found.select(RQ, status.alias("status"), "missing_keys", "n_commodities", "n_complete")
+
+
+def forecast_request_status(spark: SparkSession, base: str) -> DataFrame:
+    """Outcome of every pending forecast request, judged on the data before the job."""
+    return request_status(pending_plan(spark, base)).withColumnRenamed(RQ, "prediction_result_id")
+
+
 def run_summary(spark: SparkSession, base: str) -> DataFrame:
     """Status and result count per forecast run after the pending requests have run."""
     t = Tables(spark, base)
@@ -348,10 +369,6 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def month_keys_for(df: DataFrame) -> DataFrame:
-    return df.withColumn("month_key", month_key(F.col("month")))
-
-
 # ------------------------------------------------------------ results as SQL
 # The same results stated in plain SQL (DuckDB dialect, tables as views under their own names) for
 # the queries whose result plain SQL states directly.  Tests compare the

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kargo.functions.text import is_missing, month_start, norm_label, normalize_key, parse_volume
 from kargo.operators.cleaning import ROLES, SheetPipeline
 from kargo.operators.windows import DEFAULT_BUCKET_ROWS, dense_position
+from kargo.session import materialize
 from kargo.sources.tables import Tables
 
 U, R, P = "upload_file_id", "row_idx", "col_pos"
@@ -93,6 +94,35 @@ def merge_routes(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def repeated_routes(routes: DataFrame, upload_files: DataFrame) -> DataFrame:
+    """Pairs of uploads of one kind and month that share merged routes, which forecasts would count twice.
+
+    ``overlap`` is the share of the smaller upload's routes that the other one has too.
+    """
+    keys = ["tipe_file", "month", "origin_key", "destination_key", "commodity_key"]
+    uploads = upload_files.select(
+        F.col("id").alias(U), norm_label(F.col("tipe_file")).alias("tipe_file"), month_start(F.col("tahun"), F.col("bulan")).alias("month")
+    )
+    routes = materialize(routes.select(U, *keys[2:], "volume").join(uploads, U).select(U, *keys, "volume"))
+    sizes = routes.groupBy(U).agg(F.count("*").alias("n"))
+    first = routes.select(*keys, F.col(U).alias("upload_a"), F.col("volume").alias("volume_a"))
+    second = routes.select(*keys, F.col(U).alias("upload_b"), F.col("volume").alias("volume_b"))
+    shared = (
+        first.join(second, keys).where("upload_a < upload_b").groupBy("upload_a", "upload_b", "tipe_file", "month")
+        .agg(F.count("*").alias("shared_routes"), F.count_if(F.abs(F.col("volume_a") - F.col("volume_b")) < 0.005).alias("same_volume"))
+    )
+    sized = shared.join(sizes.select(F.col(U).alias("upload_a"), F.col("n").alias("n_a")), "upload_a").join(
+        sizes.select(F.col(U).alias("upload_b"), F.col("n").alias("n_b")), "upload_b"
+    )
+    overlap = (F.col("shared_routes") / F.least("n_a", "n_b")).alias("overlap")
+    return sized.select("upload_a", "upload_b", "tipe_file", "month", "shared_routes", "same_volume", overlap)
+
+
+def reupload_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Uploads that repeat each other's routes for the same kind and month."""
+    return repeated_routes(sheet_pipeline(spark, base).merged, Tables(spark, base).upload_files)
+
+
 def order_routes(spark: SparkSession, base: str) -> DataFrame:
     """Stored row position of each merged route: rank by normalized keys within the upload."""
     p = sheet_pipeline(spark, base)

@@ -144,3 +144,19 @@ def test_upload_kmeans_is_local_optimum(spark, data_dir):
         assert np.all(d2[np.arange(len(z)), lab] <= d2.min(1) + 1e-9), g
     sizes = {(r.gid, r.cluster): r.size for r in job.sizes.collect()}
     assert sum(sizes.values()) == len(rows)
+
+
+def test_silhouette_over_several_blocks(spark, monkeypatch):
+    """Blocks of two points give what one block gives, worked out by plain loops."""
+    monkeypatch.setattr("kargo.operators.clustering.BLOCK_ROWS", 2)
+    rng = np.random.default_rng(5)
+    z, lab = rng.normal(size=(11, 2)), np.array([0, 1, 2, 0, 1, 0, 0, 1, 2, 1, 0])
+    pts = spark.createDataFrame([(7, i, [float(x) for x in v]) for i, v in enumerate(z)], "gid long, idx long, z array<double>")
+    labels = spark.createDataFrame([(7, i, int(c)) for i, c in enumerate(lab)], "gid long, idx long, cluster int")
+    scores = []
+    for i in range(11):
+        far = np.sqrt(((z - z[i]) ** 2).sum(1))
+        mean = {c: far[(lab == c) & (np.arange(11) != i)].mean() for c in range(3)}
+        a, b = mean.pop(int(lab[i])), min(mean.values())
+        scores.append((b - a) / max(a, b))
+    assert silhouette(pts, labels).first().silhouette == pytest.approx(np.mean(scores))

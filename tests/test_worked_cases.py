@@ -8,6 +8,8 @@ import pytest
 from kargo.operators.cleaning import SheetPipeline
 from kargo.operators.features import FeaturePlan
 from kargo.operators.forecast import ForecastPlan, run_months, single_request, upload_months
+from kargo.plans.forecast import request_status
+from kargo.plans.sheets import repeated_routes
 from kargo.plans.smoothing import smooth
 from kargo.sources.stored import decode_rows
 from tests.helpers import obj, sheet, stored
@@ -60,6 +62,29 @@ def test_forecast_is_the_mean_of_the_months_before(spark):
     plan = ForecastPlan(single_request(spark, "muat", 2024, 3, 2), upload_months(uploads), rows, run_months(runs), details)
     got = {r.komoditas.lower(): r.volume_predicted for r in plan.forecasts.collect()}
     assert got["beras"] == 15.0
+    requests = spark.createDataFrame(
+        [(1, "muat", datetime.date(2024, 3, 1), 2), (2, "muat", datetime.date(2024, 3, 1), 3), (3, "muat", None, 2), (4, "muat", datetime.date(2024, 3, 1), 0)],
+        "request_id long, kind string, target date, w int",
+    )
+    outcome = request_status(ForecastPlan(requests, upload_months(uploads), rows, run_months(runs), details)).collect()
+    assert {r.request_id: tuple(r)[1:] for r in outcome} == {
+        1: ("ok", [], 2, 1), 2: ("missing months", ["12_2023"], 2, 0), 3: ("invalid request", [], 0, 0), 4: ("invalid request", [], 0, 0),
+    }
+
+
+def test_uploads_that_repeat_routes(spark):
+    day = datetime.datetime(2024, 1, 1)
+    uploads = spark.createDataFrame(
+        [(1, "muat", 1, 2024, day), (2, " MUAT ", 1, 2024, day), (3, "muat", 2, 2024, day), (4, "muat", 1, 2024, day)],
+        "id long, tipe_file string, bulan int, tahun int, uploaded_at timestamp",
+    )
+    routes = spark.createDataFrame(
+        [(1, "a", "b", "x", 1.0), (1, "a", "b", "y", 2.0), (1, "a", "c", "x", 3.0), (2, "a", "b", "x", 1.0), (2, "a", "b", "y", 9.0),
+         (3, "a", "b", "x", 1.0), (4, "z", "b", "x", 1.0), (5, "a", "b", "x", 1.0)],
+        "upload_file_id long, origin_key string, destination_key string, commodity_key string, volume double",
+    )
+    got = [tuple(r) for r in repeated_routes(routes, uploads).collect()]
+    assert got == [(1, 2, "muat", datetime.date(2024, 1, 1), 2, 1, 1.0)]
 
 
 def test_only_whole_json_objects_are_read(spark):
