@@ -17,20 +17,21 @@ models use for a space; decoding therefore returns every text exactly.
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from kargo.llm.shingles import BASE, U64, UNBASE, mixed
+from kargo.llm.shingles import BASE, U64, UNBASE, mixed, text_blocks
 
 SPACE = "▁"
 UNKNOWN = 0x110000  # stands for a literal U+2581, which is no piece
-BLOCK_CHARS = 1 << 22
-KNOWN_WORDS = 400_000  # words remembered between texts before the memory is begun anew
+BLOCK_BYTES = 1 << 22
+KNOWN_WORDS = 1_000_000  # words remembered between texts before the memory is begun anew
+DECODED_IDS = 1 << 20  # looked up at once
 NONE = 1 << 40
 
 
@@ -52,17 +53,24 @@ def code_points(words: list[str]) -> np.ndarray:
 
 
 class Known:
-    """Words already encoded in this process: flat ids, and where each word's begin."""
+    """Words already encoded in this process: sorted hashes, and where each word's ids begin in ``flat``."""
 
     def __init__(self):
-        self.index: dict[str, int] = {}
-        self.flat, self.starts, self.sizes = np.zeros((3, 0), np.int64)
+        self.hashes = np.zeros(0, U64)
+        self.flat, self.starts, self.sizes = np.zeros((3, 0), np.int32)
 
-    def add(self, words: list[str], flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
-        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
-        self.starts = np.concatenate([self.starts, starts + len(self.flat)])
-        self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, flat])
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+
+    def add(self, hashes: np.ndarray, flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        both = np.concatenate([self.hashes, hashes])
+        order = np.argsort(both, kind="stable")
+        self.hashes = both[order]
+        self.starts = np.concatenate([self.starts, (starts + len(self.flat)).astype(np.int32)])[order]
+        self.sizes = np.concatenate([self.sizes, sizes.astype(np.int32)])[order]
+        self.flat = np.concatenate([self.flat, flat.astype(np.int32)])
 
 
 class PieceModel:
@@ -73,7 +81,7 @@ class PieceModel:
         ids = range(model.get_piece_size())
         plain = [i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.piece = {model.id_to_piece(i): i for i in plain}
-        if any(re.search(f"[^{SPACE}]{SPACE}", p) for p in self.piece):
+        if any(SPACE in p.lstrip(SPACE) for p in self.piece):
             raise ValueError("pieces that span words are not supported")
         self.unknown = model.unk_id()
         self.byte = {int(model.id_to_piece(i)[1:-1], 16): i for i in ids if model.is_byte(i)}
@@ -85,12 +93,25 @@ class PieceModel:
             self.text[i] = p.replace(SPACE, " ").encode()
         for value, i in self.byte.items():
             self.text[i] = bytes([value])
-        self.words = re.compile(r" +[^ ]*" if any("\n" in p for p in self.piece) else r" +[^ \n]*|\n+|[^ \n]+")
+        self.text_bytes = np.frombuffer(b"".join(self.text), np.uint8)
+        self.text_sizes = np.array([len(t) for t in self.text])
+        self.text_starts = np.cumsum(self.text_sizes) - self.text_sizes
+        self.apart = self._borders()
         self.known = Known()
         self._index_pieces()
         if self.merges:
             self._index_merges()
 
+    def _borders(self) -> np.ndarray:
+        """Pairs of bytes that stand side by side in no piece, so that words can be cut there; non-ASCII bytes count as one."""
+        joined = np.zeros((129, 129), bool)
+        joined[128, 128] = True
+        for p in self.piece:
+            codes = [32 if c == SPACE else min(ord(c), 128) for c in p]
+            joined[codes[:-1], codes[1:]] = True
+        of_byte = np.minimum(np.arange(256), 128)
+        return ~joined[of_byte][:, of_byte]
+
     def _index_pieces(self) -> None:
         keys, ids = [], []
         for size in range(1, self.longest + 1):
@@ -124,6 +145,8 @@ class PieceModel:
         self.whole = np.array([self.rank[i] < 0 or self.left[i] != i for i in range(len(self.rank))])
         self.pairs = np.array(sorted(pairs), np.int64)
         self.pair_ranks = np.array([pairs[k] for k in self.pairs.tolist()])
+        self.maybe_pair = np.zeros(1 << 22, bool)
+        self.maybe_pair[pair_slots(self.pairs)] = True
 
     def merge(self, word: str, most: int | None = None) -> list[int]:
         """Merge a word's characters step by step, the best-ranked and leftmost pair first, ``most`` times."""
@@ -157,8 +180,10 @@ class PieceModel:
         a, b, limit = a[live], b[live], np.full(len(live), NONE)
         while len(live):
             key = a << 20 | b
-            at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            crossed = (self.pairs[at] == key) & (self.pair_ranks[at] < limit)
+            some = np.flatnonzero(self.maybe_pair[pair_slots(key)])
+            at = np.minimum(np.searchsorted(self.pairs, key[some]), len(self.pairs) - 1)
+            crossed = np.zeros(len(key), bool)
+            crossed[some] = (self.pairs[at] == key[some]) & (self.pair_ranks[at] < limit[some])
             good[live[crossed]] = False
             ra, rb = self.rank[a], self.rank[b]
             go = ~crossed & ((ra >= 0) | (rb >= 0))
@@ -171,31 +196,32 @@ class PieceModel:
     def viterbi(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of words of equal length: flat ids (a character without a piece as -1 - character) and their number per word."""
         n, size = points.shape
-        sums = prefix_sums(points)
-        best = np.full((n, size + 1), -np.inf)
-        best[:, 0] = 0
-        last, back = np.full((n, size + 1), -1), np.zeros((n, size + 1), np.int64)
+        sums = prefix_sums(points).T.copy()
+        best = np.zeros((size + 1, n))
+        last, back = np.full((size + 1, n), -1), np.zeros((size + 1, n), np.int64)
         worst = self.score[self.ids].min() - 10
+        shifts = np.array([pow(UNBASE, i, 1 << 64) for i in range(size)], U64)[:, None]
         for end in range(1, size + 1):
-            for start in range(end - 1, max(-1, end - self.longest - 1), -1):
-                found = self.find(mixed((sums[:, end] - sums[:, start]) * U64(pow(UNBASE, start, 1 << 64))))
-                rows = np.arange(n) if end - start == 1 else np.flatnonzero(found >= 0)
-                piece = found[rows]
-                if self.merges:
-                    fits = self.compatible(last[rows, start], piece)
-                    rows, piece = rows[fits], piece[fits]
-                    value = np.zeros(len(rows))
-                else:
-                    value = best[rows, start] + np.where(piece < 0, worst, self.score[piece])
-                better = value > best[rows, end]
-                rows, piece = rows[better], piece[better]
-                best[rows, end], last[rows, end], back[rows, end] = value[better], piece, start
+            first = max(0, end - self.longest)
+            found = self.find(mixed((sums[end] - sums[first:end]) * shifts[first:end]).ravel())
+            there = np.flatnonzero(found >= 0)
+            there = np.concatenate([there[there < len(found) - n], np.arange(len(found) - n, len(found))])  # single characters always
+            start, rows, piece = there // n + first, there % n, found[there]
+            if self.merges:
+                fits = self.compatible(last[start, rows], piece)
+                start, rows, piece = start[fits], rows[fits], piece[fits]
+            else:
+                value = best[start, rows] + np.where(piece < 0, worst, self.score[piece])
+                order = np.argsort(value, kind="stable")  # of several pieces for a word the last one written stays
+                start, rows, piece = start[order], rows[order], piece[order]
+                best[end, rows] = value[order]
+            last[end, rows], back[end, rows] = piece, start
         picked = np.zeros((n, size), bool)
-        ids = np.where(last[:, 1:] < 0, -1 - points.astype(np.int64), last[:, 1:])
+        ids = np.where(last[1:].T < 0, -1 - points.astype(np.int64), last[1:].T)
         at, rows = np.full(n, size), np.arange(n)
         while len(rows):
             picked[rows, at[rows] - 1] = True
-            at[rows] = back[rows, at[rows]]
+            at[rows] = back[at[rows], rows]
             rows = rows[at[rows] > 0]
         return ids[picked], picked.sum(1)
 
@@ -228,21 +254,39 @@ class PieceModel:
         starts[order] = np.cumsum(sizes[order]) - sizes[order]
         return (np.concatenate(flat) if flat else np.zeros(0, np.int64)), starts, sizes
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Flat ids of texts and the number of ids of each."""
-        words, counts = [], []
-        for text in texts:
-            found = self.words.findall(f" {text}") if text else []
-            words += found
-            counts.append(len(found))
-        known = self.known if len(self.known.index) < KNOWN_WORDS else Known()
-        fresh = [w for w in dict.fromkeys(words) if w not in known.index]
-        known.add(fresh, *self.encode_words(fresh))
+    def split(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bytes of a block with a space before each text; where words begin, and the end; the first word of each text.
+
+        A word ends where no piece can go on, so spaces are the first characters of a word only.
+        """
+        filled = np.diff(offsets) > 0
+        data = np.insert(data, offsets[:-1][filled], 32)
+        offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
+        fresh = np.ones(len(data), bool)
+        fresh[1:] = self.apart[data[:-1], data[1:]]
+        fresh[offsets[:-1][filled]] = True
+        starts = np.flatnonzero(fresh)
+        return data, np.append(starts, len(data)), np.searchsorted(starts, offsets)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Flat ids of texts and the number of ids of each; null counts as empty."""
+        done = [self._encode_block(*block) for block in text_blocks(texts, BLOCK_BYTES)]
+        return tuple(np.concatenate(x) for x in zip(*done)) if done else (np.zeros(0, np.int32), np.zeros(0, np.int64))
+
+    def _encode_block(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        data, edges, bounds = self.split(data, offsets)
+        if not len(data):
+            return np.zeros(0, np.int32), np.zeros(len(offsets) - 1, np.int64)
+        hashes, first, which = np.unique(run_hashes(data, edges), return_index=True, return_inverse=True)
+        known = self.known if len(self.known.hashes) < KNOWN_WORDS else Known()
+        fresh = np.flatnonzero(~known.has(hashes))
+        raw = data.tobytes()
+        words = [raw[a:b].decode() for a, b in zip(edges[first[fresh]].tolist(), edges[first[fresh] + 1].tolist())]
+        known.add(hashes[fresh], *self.encode_words(words))
         self.known = known
-        places = np.fromiter(map(known.index.__getitem__, words), np.int64, len(words))
+        places = np.searchsorted(known.hashes, hashes)[which]
         ids, per_word = gathered(known.flat, known.starts[places], known.sizes[places])
-        bounds = np.concatenate([[0], np.cumsum(per_word)])[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)]
-        return self._with_bytes(ids, bounds)
+        return self._with_bytes(ids, np.concatenate([[0], np.cumsum(per_word)])[bounds])
 
     def _with_bytes(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters without a piece by their bytes' pieces."""
@@ -262,9 +306,35 @@ class PieceModel:
         out[out < 0] = extra
         return out, np.diff(np.concatenate([[0], ends])[bounds])
 
-    def decode(self, ids: list[int]) -> str:
-        """Text of ids; bytes that are no UTF-8 give U+FFFD."""
-        return b"".join([self.text[i] for i in ids]).decode("utf-8", "replace")[1:]
+    def decode(self, flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """Texts of runs of ids, without the space that begins each; bytes that are no UTF-8 give U+FFFD."""
+        parts = (flat[k : k + DECODED_IDS] for k in range(0, len(flat), DECODED_IDS))
+        data = [gathered(self.text_bytes, self.text_starts[ids], self.text_sizes[ids])[0] for ids in parts]
+        data = np.concatenate([np.zeros(0, np.uint8), *data])
+        ends = np.concatenate([[0], np.cumsum(self.text_sizes[flat])])[np.concatenate([[0], np.cumsum(sizes)])]
+        spaced = np.diff(ends) > 0
+        spaced[spaced] = data[ends[:-1][spaced]] == 32
+        data = np.delete(data, ends[:-1][spaced])
+        ends = ends - np.concatenate([[0], np.cumsum(spaced)])
+        found = pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data)])
+        try:
+            return found.cast(pa.large_string()).cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([x.as_py().decode("utf-8", "replace") for x in found], pa.string())
+
+
+def pair_slots(pairs: np.ndarray) -> np.ndarray:
+    """Place of each pair of pieces in a table of 2**22 marks."""
+    return ((pairs.view(U64) * U64(BASE)) >> U64(42)).view(np.int64)
+
+
+def run_hashes(data: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Hash of the bytes between each edge and the next."""
+    sizes = np.diff(edges)
+    powers = np.full(int(sizes.max()), BASE, U64)
+    powers[0] = 1
+    place = np.arange(len(data)) - np.repeat(edges[:-1], sizes)
+    return mixed(np.add.reduceat((data.astype(U64) + U64(1)) * np.cumprod(powers, dtype=U64)[place], edges[:-1]))
 
 
 def gathered(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -284,16 +354,10 @@ class Pieces:
 
         @F.arrow_udf("array<int>")
         def ids(texts: pa.Array) -> pa.Array:
-            out, block, chars = [], [], 0
-            for k, text in enumerate(texts):
-                block.append(text.as_py())
-                chars += len(block[-1] or "")
-                if chars >= BLOCK_CHARS or k == len(texts) - 1:
-                    flat, sizes = shared.value.encode([t or "" for t in block])
-                    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32(), mask=np.array([*(t is None for t in block), False]))
-                    out.append(pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32())))
-                    block, chars = [], 0
-            return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
+            flat, sizes = shared.value.encode(texts)
+            missing = np.append(texts.is_null().to_numpy(zero_copy_only=False), False)
+            offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32(), mask=missing)
+            return pa.ListArray.from_arrays(offsets, pa.array(flat, pa.int32()))
 
         return ids(text)
 
@@ -302,6 +366,8 @@ class Pieces:
 
         @F.arrow_udf("string")
         def texts(rows: pa.Array) -> pa.Array:
-            return pa.array([None if (x := row.values) is None else shared.value.decode(x.to_pylist()) for row in rows], pa.string())
+            sizes = pc.list_value_length(rows).fill_null(0).to_numpy()
+            found = shared.value.decode(rows.flatten().to_numpy(zero_copy_only=False), sizes)
+            return pc.if_else(rows.is_valid(), found, None)
 
         return texts(ids)

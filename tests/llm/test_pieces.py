@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ def test_ids_equal_the_models_own(spark):
     texts = ODD + ["".join(rng.choices(syllables, k=rng.randrange(200))) for _ in range(300)]
     own = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
     model = pieces.PieceModel(pieces.default_model())
-    flat, sizes = model.encode(texts)
+    flat, sizes = model.encode(pa.array(texts))
     got = [x.tolist() for x in np.split(flat, np.cumsum(sizes)[:-1])]
     want = own.encode(texts)
     assert [t for t, a, b in zip(texts, got, want) if a != b] == []
