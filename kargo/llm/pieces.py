@@ -32,6 +32,7 @@ UNKNOWN = 0x110000  # stands for a literal U+2581, which is no piece
 BLOCK_BYTES = 1 << 22
 KNOWN_WORDS = 1_000_000  # words remembered between texts before the memory is begun anew
 DECODED_IDS = 1 << 20  # looked up at once
+DECODED_ROWS = 512
 NONE = 1 << 40
 
 
@@ -366,8 +367,11 @@ class Pieces:
 
         @F.arrow_udf("string")
         def texts(rows: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(rows).fill_null(0).to_numpy()
-            found = shared.value.decode(rows.flatten().to_numpy(zero_copy_only=False), sizes)
-            return pc.if_else(rows.is_valid(), found, None)
+            out = []
+            for part in (rows.slice(at, DECODED_ROWS) for at in range(0, len(rows), DECODED_ROWS)):
+                sizes = pc.list_value_length(part).fill_null(0).to_numpy()
+                found = shared.value.decode(part.flatten().to_numpy(zero_copy_only=False), sizes)
+                out.append(pc.if_else(part.is_valid(), found, None))
+            return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
         return texts(ids)
