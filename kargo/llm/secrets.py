@@ -5,7 +5,7 @@ long hexadecimal strings.  Long encoded strings are reported beyond that only
 if their structure confirms them: the text is decoded from base64 or hex, and
 the bytes must parse as nested DER lengths that fill them exactly, as the
 length-prefixed fields of an SSH key, or as the JSON header and claims of a
-signed token.
+signed token.  Only private keys encrypted under PEM headers are known by those.
 
 Spans are half-open and count code points.  Defined cases: null text counts as
 empty and has no spans; repeated rows get the same spans.
@@ -36,7 +36,11 @@ HEX = re.compile(rb"[0-9a-f]+")
 ANY_HEX = re.compile(rb"(?:[0-9A-Fa-f]{2})+")
 ENCODED = re.compile(rb"[A-Za-z0-9+/_-]{32,}={0,2}")
 SIGNED = re.compile(rb"([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
-PEM = re.compile(rb"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END \1PRIVATE KEY-----")
+PEM = re.compile(rb"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----((?:[^-]|-(?!----BEGIN ))*?)-----END \1PRIVATE KEY-----")
+# In JSON and source code, a key's line ends and some of its characters are escaped, and its lines may be joined strings.
+ESCAPED_CHAR = re.compile(rb"\\+u00([0-9A-Fa-f]{2})")
+LINE_END = re.compile(rb"""\\+[nrt]|["'`][\s+.,\\]*["'`]""")
+HEADER = re.compile(rb"[A-Za-z][A-Za-z0-9-]*:[^\n]*")
 SSH_MAGIC = b"openssh-key-v1\0"
 
 
@@ -88,6 +92,16 @@ def is_key(data: bytes | None) -> bool:
     return at == len(data) and len(fields) >= 2 and fields[0].startswith((b"ssh-", b"ecdsa-", b"sk-"))
 
 
+def is_private_key(body: bytes) -> bool:
+    """Whether the text between two PEM markers is a key; an encrypted one with headers is known by these."""
+    lines = LINE_END.sub(b"\n", ESCAPED_CHAR.sub(lambda m: bytes.fromhex(m[1].decode()), body))
+    headers = b"\n".join(HEADER.findall(lines))
+    data = decoded(re.sub(rb"[^A-Za-z0-9+/=]", b"", HEADER.sub(b"", lines)))
+    if b"ENCRYPTED" in headers and b"DEK-Info:" in headers:
+        return data is not None and len(data) >= 24
+    return is_key(data)
+
+
 def is_object(part: bytes, member: str | None = None) -> bool:
     try:
         value = json.loads(decoded(part) or b"")
@@ -103,7 +117,7 @@ def byte_spans(data: bytes) -> list[tuple[int, int, int]]:
     if any(name in lower for name in NAMES):
         found += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(data) if m.end(2) - m.start(2) >= 6]
     if b"PRIVATE KEY-----" in data:
-        found += [(m.start(), 3, m.end()) for m in PEM.finditer(data) if is_key(decoded(b"".join(m[2].split())))]
+        found += [(m.start(), 3, m.end()) for m in PEM.finditer(data) if is_private_key(m[2])]
     for run in RUN.finditer(data):
         within = run.span()
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(data, *within) if m.end() - m.start() >= 20]
