@@ -1,8 +1,9 @@
 """Line-first cleaning of documents.
 
 Every line is judged by itself.  Lines that are navigation, boilerplate, symbol
-noise or shouting, or that hold no sentence punctuation, are removed.  A
-document is rejected if the removed lines held too much of its text, if it has
+noise or shouting, or that hold no sentence punctuation, are removed.  What marks
+a line as such must make up a good part of it: prose may name a privacy policy
+or hold an arrow, and a whole document may stand on one line.  A document is rejected if the removed lines held too much of its text, if it has
 too few words, or if too many of its words stand in repeated three-word windows.
 
 Defined cases: null text counts as empty and is rejected for want of words;
@@ -21,10 +22,10 @@ from kargo.llm.words import GAP, repeated_window_words, word_count, words
 
 SYMBOLS = "#*$%&|<>"
 
-# Phrases that mark a line as page furniture rather than prose.
+# Patterns of phrases that mark a line as page furniture rather than prose, longer ones first.
 BOILERPLATE = (
-    "all rights reserved", "privacy policy", "terms of use", "terms of service", "cookie policy", "use cookies",
-    "enable javascript", "subscribe to our newsletter", "sign in", "log in", "click here", "read more",
+    r"(?:copyright|©|\(c\)).{0,80}?all rights reserved", "all rights reserved", "privacy policy", "terms of use",
+    "terms of service", "cookie policy", "(?:we )?use cookies", "(?:please )?enable javascript", "subscribe to our newsletter", "sign in", "log in", "click here", "read more",
     "share this", "lorem ipsum",
 )
 
@@ -35,6 +36,8 @@ class LineRules:
 
     separators: int = 3  # navigation: as many bars or arrows, or more
     noise: int = 4  # symbol noise: as many doubled symbols or exclamation marks, or more
+    spacing: int = 30  # characters of the line per separator or doubled symbol, at most
+    boilerplate: float = 0.4  # share of the line's words in boilerplate phrases, or more
     max_lost: float = 0.3  # share of a document's characters
     min_words: int = 50
     max_repeated: float = 0.5  # share of words in repeated windows
@@ -42,13 +45,19 @@ class LineRules:
 
 def line_passes(line: Column, rules: LineRules) -> Column:
     """True for a line of prose; blank lines pass."""
-    navigation = rf"(?:[|»›•·→][^|»›•·→]*){{{rules.separators}}}"
-    noise = rf"(?:(?:[#*$%&<>]{{2}}|!!)[^#*$%&<>!]*[#*$%&<>!]*){{{rules.noise}}}"
+    doubled = "[#*$%&<>]{2}|!!"
+    noise = rf"(?:(?:{doubled})[^#*$%&<>!]*[#*$%&<>!]*){{{rules.noise}}}"
     sentence = r"[.!?…。！？؟।:;]"
-    boilerplate = "(?i)" + "|".join(BOILERPLATE)
-    return F.btrim(line, F.lit(" \t\r\f\x0b")).eqNullSafe("") | (
-        line.rlike(sentence) & ~line.rlike(navigation) & ~line.rlike(noise) & ~line.rlike(boilerplate)
-    )
+    boilerplate = rf"(?i)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+    dense = lambda found: F.length(line) <= F.lit(rules.spacing) * found
+    # Angle marks are also quotes: those count only between spaces, and where none opens the other way.
+    bars = F.regexp_count(line, F.lit(r"[|•→]|(?<!\S)·(?!\S)"))
+    arrows = F.when(line.rlike("[«‹]"), 0).otherwise(F.regexp_count(line, F.lit(r"(?<!\S)[»›](?!\S)")))
+    navigation = line.rlike("[|»›•·→]") & (bars + arrows >= rules.separators) & dense(bars + arrows)
+    noisy = line.rlike(noise) & dense(F.regexp_count(line, F.lit(doubled)))
+    prose = word_count(F.regexp_replace(line, boilerplate, " "))
+    furniture = line.rlike(boilerplate) & (word_count(line) - prose >= F.lit(rules.boilerplate) * word_count(line))
+    return F.btrim(line, F.lit(" \t\r\f\x0b")).eqNullSafe("") | (line.rlike(sentence) & ~navigation & ~noisy & ~furniture)
 
 
 def clean_lines(text: Column, rules: LineRules = LineRules()) -> Column:

@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kargo.llm import quality
 
@@ -51,5 +52,25 @@ def test_lines_are_removed_and_lossy_documents_rejected(spark):
     assert {r.doc_id: (r.text, r.kept) for r in kept.collect()} == {1: ("\n".join(prose), "x"), 2: ("\n".join(prose), "x")}
 
 
+def test_prose_with_everyday_phrases_and_quotes_stays(spark):
+    prose = [
+        "The design in question was never built.", "A dialog in the second act explains it.", "He wants to read more books.",
+        "« Oui », dit-il, « non », dit-elle, « peut-être », dit l'autre.", "»Ja«, »nein« und »vielleicht«, sagte er.",
+        "»Ja», »nej» och »kanske», sade hon.",
+        "El col·legi, la novel·la i la pel·lícula.", "Some text. " * 40 + "Click here. A | b | c | d. **Bold** and **bold**. Read more.",
+    ]
+    furniture = [
+        "Sign in to continue.", "Read more...", "Copyright 2020 The Very Long Name Company Inc. All rights reserved.",
+        "We use cookies to improve your experience.", "Please enable JavaScript to view this page.", "Home » News » Sport » Results: all",
+        "Home · News · Sport · Contact.", "a!! b!! c!! d!! e.",
+    ]
+    df = spark.createDataFrame([(line,) for line in prose + furniture], "line string")
+    passes = quality.line_passes(F.col("line"), quality.LineRules())
+    assert [r.line for r in df.where(passes).collect()] == prose
+    # A long document on one line is kept whole.
+    text = " ".join(f"Word{i} and more." for i in range(60)) + " Click here to read the privacy policy."
+    assert quality.keep_clean(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text == text
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string")).collect() == []
