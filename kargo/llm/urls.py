@@ -3,7 +3,7 @@
 Per host, paths form a tree of segments.  Digits become ``#`` at once; below
 each node, segments with too small a share of its urls become ``*``, so that
 ids and titles fall together.  Sibling templates whose labelled purity does not
-differ significantly are merged and share their labels.  A template is blocked
+differ significantly from that of all siblings together share their labels.  A template is blocked
 if its purity, smoothed towards that of its host and of all urls, is too low.
 
 Everything is counted per host and masked path before it is joined, so a host
@@ -21,7 +21,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kargo.session import materialize
@@ -33,7 +33,7 @@ class TemplateRules:
 
     depth: int = 4  # a template covers everything below this many segments
     min_share: float = 0.02  # of its parent's urls that a segment needs to stay as it is
-    similar_z: float = 1.96  # siblings whose purities differ by fewer standard errors are merged
+    similar_z: float = 1.96  # siblings that differ from all together by fewer standard errors are merged
     prior: float = 10.0  # labelled urls that the smoothing counts as
     min_purity: float = 0.5
 
@@ -90,17 +90,18 @@ def template_verdicts(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     overall = F.coalesce(F.col("all_good") / F.nullif(F.col("all_labelled"), F.lit(0)), F.lit(1.0))
     host_purity = smooth(F.col("host_good"), F.col("host_labelled"), overall)
     purity = smooth(F.col("good"), F.col("labelled"), F.col("host_purity"))
-    # A node keeps at most 1 / min_share named children and one wildcard, so these windows are small.
-    siblings = Window.partitionBy("host", F.expr("slice(node, 1, greatest(size(node) - 1, 0))"))
-    ordered = siblings.orderBy("purity", "node")
-    error = F.sqrt(F.col("purity") * (1 - F.col("purity")) * (1 / (F.col("labelled") + rules.prior) + 1 / (F.lag("labelled").over(ordered) + rules.prior)))
-    differs = F.coalesce((F.col("purity") - F.lag("purity").over(ordered)) > rules.similar_z * error, F.lit(False))
-    branch = siblings.partitionBy("host", F.expr("slice(node, 1, greatest(size(node) - 1, 0))"), "branch")
+    known = (
+        templates.join(hosts, "host").crossJoin(F.broadcast(total)).withColumn("host_purity", host_purity)
+        .select("host", "node", F.expr("slice(node, 1, greatest(size(node) - 1, 0))").alias("parent"), "labelled", "good", "host_purity")
+    )
+    branch = known.groupBy("host", "parent").agg(F.sum("labelled").alias("branch_labelled"), F.sum("good").alias("branch_good"))
+    branch_purity = smooth(F.col("branch_good"), F.col("branch_labelled"), F.col("host_purity"))
+    error = F.sqrt(branch_purity * (1 - branch_purity) * (1 / (F.col("labelled") + rules.prior) + 1 / (F.col("branch_labelled") + rules.prior)))
+    compared = materialize(known.join(branch, ["host", "parent"]).withColumn("alike", F.abs(purity - branch_purity) <= rules.similar_z * error))
+    pooled = compared.where("alike").groupBy("host", "parent", "alike").agg(F.sum("labelled").alias("all_n"), F.sum("good").alias("all_good"))
     merged = (
-        templates.join(hosts, "host").crossJoin(F.broadcast(total))
-        .withColumn("host_purity", host_purity).withColumn("purity", purity)
-        .withColumn("differs", differs.cast("int")).withColumn("branch", F.sum("differs").over(ordered))
-        .withColumn("good", F.sum("good").over(branch)).withColumn("labelled", F.sum("labelled").over(branch))
+        compared.join(pooled, ["host", "parent", "alike"], "left")
+        .withColumn("good", F.coalesce("all_good", "good")).withColumn("labelled", F.coalesce("all_n", "labelled"))
         .withColumn("verdict", F.when(purity < rules.min_purity, "block").otherwise("allow"))
     )
     return tree.join(merged.select("host", "node", "verdict"), ["host", "node"]).select(

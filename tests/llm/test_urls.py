@@ -41,3 +41,11 @@ def test_impure_templates_are_blocked(spark):
     assert {(r.template, r.verdict) for r in got} == {
         ("h.net/news/#", "allow"), ("h.net/spam/*", "block"), ("h.net/blog/*/x", "allow"),
     }
+
+
+def test_siblings_of_graded_purity_are_judged_apart(spark):
+    rows = [(i, f"http://h.net/main/{i}", True, None) for i in range(600)]
+    for tenths in range(2, 10):
+        rows += [(len(rows) + i, f"http://h.net/part/{'abcdefghij'[tenths]}?{i}", i % 10 < tenths, None) for i in range(100)]
+    verdicts = {r.path.split("/")[2]: r.verdict for r in judged(spark, rows) if r.path.startswith("/part")}
+    assert {k: verdicts[k] for k in "cdehij"} == {"c": "block", "d": "block", "e": "block", "h": "allow", "i": "allow", "j": "allow"}
