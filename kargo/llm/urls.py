@@ -1,8 +1,8 @@
 """Judge urls by host rules and by templates learned from labelled urls.
 
-Per host, paths form a tree of segments.  Digits become ``#`` at once; below
-each node, segments with too small a share of its urls become ``*``, so that
-ids and titles fall together.  Sibling templates whose labelled purity does not
+Per host, paths form a tree of segments.  Digits become ``#`` at once; a segment
+that recurs in enough urls below its node names a section and stays, at any
+depth; all others become ``*``, so that ids and titles fall together.  Sibling templates whose labelled purity does not
 differ significantly from that of all siblings together share their labels.  A template is blocked
 if its purity, smoothed towards that of its host and of all urls, is too low.
 
@@ -21,7 +21,7 @@ import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kargo.session import materialize
@@ -31,8 +31,8 @@ from kargo.session import materialize
 class TemplateRules:
     """How paths are generalised and judged."""
 
-    depth: int = 4  # a template covers everything below this many segments
-    min_share: float = 0.02  # of its parent's urls that a segment needs to stay as it is
+    min_labelled: int = 10  # labelled urls with which a segment stays as it is
+    min_urls: int = 1000  # urls with which it stays even if fewer have labels
     similar_z: float = 1.96  # siblings that differ from all together by fewer standard errors are merged
     prior: float = 10.0  # labelled urls that the smoothing counts as
     min_purity: float = 0.5
@@ -63,26 +63,31 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return found
 
 
-def masked_path(path: Column, depth: int) -> Column:
-    """The first ``depth`` segments with runs of digits as ``#``; null where the path is shorter."""
-    segments = F.filter(F.split(F.regexp_replace(path, "[0-9]+", "#"), "/"), lambda s: s != "")
-    return F.array(*[F.get(segments, F.lit(i)) for i in range(depth)])
+def masked_path(path: Column) -> Column:
+    """The segments of a path, with runs of digits as ``#``."""
+    return F.filter(F.split(F.regexp_replace(path, "[0-9]+", "#"), "/"), lambda s: s != "")
+
+
+def named_depth(shapes: DataFrame, enough: Column) -> int:
+    """Number of segments down to which some host has enough urls for a section; below, none can have its own template."""
+    by_depth = shapes.groupBy("host", F.size("mask").alias("depth")).agg(F.sum("n").alias("n"), F.sum("labelled").alias("labelled"))
+    deeper = Window.partitionBy("host").orderBy(F.desc("depth"))
+    reach = by_depth.select("depth", F.sum("n").over(deeper).alias("n"), F.sum("labelled").over(deeper).alias("labelled"))
+    return reach.where(enough).agg(F.max("depth")).first()[0] or 0
 
 
 def template_verdicts(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     """Add ``template`` and ``verdict`` to ``shapes``: ``host``, ``mask``, ``n`` urls, ``labelled`` and ``good`` ones."""
     total = shapes.groupBy().agg(F.sum("labelled").alias("all_labelled"), F.sum("good").alias("all_good"))
     tree = shapes.withColumn("node", F.array().cast("array<string>"))
-    for level in range(rules.depth):
-        segment = F.get("mask", F.lit(level))
-        tree = tree.withColumn("segment", segment)
-        children = tree.where("segment IS NOT NULL").groupBy("host", "node", "segment").agg(F.sum("n").alias("child_n"))
-        parents = tree.groupBy("host", "node").agg(F.sum("n").alias("node_n"))
-        frequent = children.join(parents, ["host", "node"]).where(F.col("child_n") >= rules.min_share * F.col("node_n"))
-        tree = tree.join(frequent.select("host", "node", "segment", F.lit(True).alias("stays")), ["host", "node", "segment"], "left")
-        step = F.when(F.col("stays"), F.col("segment")).when(F.col("segment").isNotNull(), "*")
-        tree = tree.withColumn("node", F.when(step.isNotNull(), F.concat("node", F.array(step))).otherwise(F.col("node"))).drop("segment", "stays")
-    tree = materialize(tree)
+    enough = (F.col("labelled") >= rules.min_labelled) | (F.col("n") >= rules.min_urls)
+    for level in range(named_depth(shapes, enough)):
+        tree = tree.withColumn("segment", F.get("mask", F.lit(level)))
+        children = tree.where("segment IS NOT NULL").groupBy("host", "node", "segment").agg(F.sum("n").alias("n"), F.sum("labelled").alias("labelled"))
+        named = children.where(enough).select("host", "node", "segment", F.lit(True).alias("stays"))
+        step = F.when(F.col("stays"), F.array("segment")).when(F.col("segment").isNotNull(), F.array(F.lit("*"))).otherwise(F.array())
+        tree = tree.join(named, ["host", "node", "segment"], "left").withColumn("node", F.concat("node", step)).drop("segment", "stays")
+        tree = materialize(tree)
 
     templates = tree.groupBy("host", "node").agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
     hosts = templates.groupBy("host").agg(F.sum("labelled").alias("host_labelled"), F.sum("good").alias("host_good"))
@@ -118,7 +123,7 @@ def judge_urls(
     """
     parsed = pages.select(
         F.struct("*").alias("row"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), good.alias("label")
-    ).withColumn("mask", masked_path(F.col("path"), rules.depth))
+    ).withColumn("mask", masked_path(F.col("path")))
     shapes = parsed.groupBy("host", "mask").agg(
         F.count("*").alias("n"), F.count("label").alias("labelled"), F.count_if("label").alias("good")
     )

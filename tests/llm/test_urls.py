@@ -49,3 +49,12 @@ def test_siblings_of_graded_purity_are_judged_apart(spark):
         rows += [(len(rows) + i, f"http://h.net/part/{'abcdefghij'[tenths]}?{i}", i % 10 < tenths, None) for i in range(100)]
     verdicts = {r.path.split("/")[2]: r.verdict for r in judged(spark, rows) if r.path.startswith("/part")}
     assert {k: verdicts[k] for k in "cdehij"} == {"c": "block", "d": "block", "e": "block", "h": "allow", "i": "allow", "j": "allow"}
+
+
+def test_small_and_deep_sections_keep_their_own_verdict(spark):
+    rows = [(i, f"http://h.net/{'abcdefghij'[i % 10]}{'abcdefghij'[i // 10 % 10]}/x", i % 100 != 42, None) for i in range(2000)]
+    rows += [(2000 + i, f"http://h.net/aa/b/c/d/e/{'bad' if i % 4 == 0 else 'fine'}/{i}", i % 4 != 0, None) for i in range(200)]
+    got = judged(spark, rows)
+    assert len(got) == len(rows)
+    assert {r.template for r in got if r.verdict == "block"} == {"h.net/ce/x", "h.net/aa/b/c/d/e/bad/#"}
+    assert sum(r.verdict == "block" for r in got) == 70
