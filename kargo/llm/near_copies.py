@@ -10,7 +10,9 @@ Equal texts are joined first.  In a band's bucket every text is compared with
 the bucket's earliest text only, so the work stays linear however large a group
 of copies is.  What sets a text apart from that leader, the shingles that just
 one of the two has, is then bucketed again: two similar texts of which one is
-unlike the leader differ from it in much the same way.  This goes on until no
+unlike the leader differ from it in much the same way.  The shingles that only the
+text has are also bucketed by themselves, sample by sample: where many texts share
+a long passage, little else tells which of them are copies.  This goes on until no
 bucket holds two texts that have not met.
 
 Inverse document frequency comes from counts over all documents, kept in a fixed
@@ -40,6 +42,8 @@ from kargo.session import materialize
 # The second kind takes longer bands, as random edits of one popular text overlap a good deal by chance.
 TEXT_BANDS = (64, 24, 6)
 DIFFERENCE_BANDS = (32, 8, 8)
+# What a text has beyond its leader is its own, so there a single sample in common is a sign of likeness.
+OWN_SAMPLES = 32
 DF_BUCKETS = 1 << 18
 TRIPLES = 1 << 16
 
@@ -146,7 +150,7 @@ def text_bands(text: Column, sampler) -> Column:
 
 
 def compared(pairs: DataFrame, sampler) -> DataFrame:
-    """Weighted Jaccard similarity of ``text`` and ``other``, and band keys of the shingles that only one has."""
+    """Weighted Jaccard similarity of ``text`` and ``other``, and keys of the shingles that only one has."""
 
     def compare(batches):
         for batch in batches:
@@ -158,7 +162,7 @@ def compared(pairs: DataFrame, sampler) -> DataFrame:
 
 
 def similarity(left: pa.Array, right: pa.Array, sampler: Sampler) -> tuple[pa.Array, pa.Array]:
-    keys, weights = [], []
+    keys, weights, sizes = [], [], []
     for texts in (left, right):
         done = 0
         for data, offsets in shingles.text_blocks(texts):
@@ -166,9 +170,10 @@ def similarity(left: pa.Array, right: pa.Array, sampler: Sampler) -> tuple[pa.Ar
             keys.append(found + (U64(done) << U64(64 - shingles.DOC_BITS)))
             weights.append(sampler.weights(shingles.shingle_ids(found), counts))
             done += len(offsets) - 1
+        sizes.append(sum(map(len, keys)))
     keys, weights = np.concatenate(keys), np.concatenate(weights)
     order = np.argsort(keys, kind="stable")
-    keys, weights = keys[order], weights[order]
+    keys, weights, of_left = keys[order], weights[order], order < sizes[0]
     same = np.flatnonzero(keys[1:] == keys[:-1])
     n = len(left)
     shared = np.bincount(shingles.text_places(keys[same]), np.minimum(weights[same], weights[same + 1]), n)
@@ -180,6 +185,13 @@ def similarity(left: pa.Array, right: pa.Array, sampler: Sampler) -> tuple[pa.Ar
     present[shingles.text_places(rest)] = True
     samples, *shape = DIFFERENCE_BANDS
     bands = band_keys(sampler.signatures(rest, np.ones(len(rest)), n, samples), *shape)
+    own = keys[single & of_left]
+    has_own = np.zeros(n, bool)
+    has_own[shingles.text_places(own)] = True
+    drawn = sampler.signatures(own, np.ones(len(own)), n, OWN_SAMPLES).astype(U64)
+    drawn = shingles.mixed(drawn + (np.arange(1, OWN_SAMPLES + 1, dtype=U64) << U64(32))).view(np.int64)
+    # A text without shingles of its own repeats a key that it has anyway.
+    bands = np.hstack([bands, np.where(has_own[:, None], drawn, bands[:, :1])])
     return pa.array(shared / np.maximum(total, 1e-12)), as_lists(bands, present)
 
 

@@ -57,6 +57,19 @@ def test_classes_match_all_pairs(spark):
     assert sorted(r.doc_id for r in near_copies.first_of_each(repeated).collect()) == sorted(set(got.values()))
 
 
+def test_copies_are_found_among_texts_that_share_a_long_passage(spark):
+    rng = random.Random(3)
+    words = lambda n: ["".join(rng.choices("abcdefgh", k=6)) for _ in range(n)]
+    passage, texts = words(168), []
+    for _ in range(150):
+        own = words(13)
+        texts += [" ".join(passage + own + words(19)) for _ in range(2)]
+    order = rng.sample(range(300), 300)
+    df = spark.createDataFrame([(order[i], t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.copy_classes(df).collect()}
+    assert [got[order[i]] for i in range(300)] == [min(order[i], order[i ^ 1]) for i in range(300)]
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.range(60).selectExpr("id * 7 % 61 AS a", "(id + 1) * 7 % 61 AS b").where("a <> 21")
     roots = {r.node: r.root for r in components(links).collect()}
