@@ -27,7 +27,7 @@ from kargo.functions.text import (
     to_double,
     unique_names,
 )
-from kargo.operators.windows import DEFAULT_BUCKET_ROWS, dense_position
+from kargo.operators.windows import DEFAULT_BUCKET_ROWS, dense_position, ranked_rows
 from kargo.session import materialize
 from kargo.sources.sheets import assemble_cells, distinct_rows, sheet_positions, uploads_without_headers
 
@@ -309,15 +309,8 @@ class SheetPipeline:
 
     @cached_property
     def ordered(self) -> DataFrame:
-        """Merged routes with ``baris_index``: rank by normalized keys within the upload.
-
-        The number of routes of one upload is bounded by its distinct
-        (origin, destination, commodity) keys, so one window per upload is safe.
-        """
-        w = Window.partitionBy(U).orderBy("origin_key", "destination_key", "commodity_key")
-        return self.merged.withColumn("baris_index", (F.row_number().over(w) - 1).cast("long")).withColumn(
-            "n_routes", F.count(F.lit(1)).over(Window.partitionBy(U)).cast("long")
-        )
+        """Merged routes with ``baris_index``: rank by normalized keys within the upload."""
+        return ranked_rows(self.merged, [U], ["origin_key", "destination_key", "commodity_key"], "baris_index", size="n_routes")
 
     @cached_property
     def cleaned(self) -> DataFrame:

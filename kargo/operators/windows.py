@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kargo.session import materialize
+
 # Rows per ordered bucket.  Large enough that the bucket-count table stays
 # small, small enough that one bucket sorts comfortably in one task.
 DEFAULT_BUCKET_ROWS = 1 << 16
@@ -48,6 +50,33 @@ def dense_position(
     )
 
 
+def ranked_rows(df: DataFrame, by: Sequence[str], order: Sequence[str], name: str, size: str | None = None) -> DataFrame:
+    """Add ``name``: the 0-based rank of each row within ``by`` along ``order``, for keys of any kind.
+
+    Rows are dealt out by ranges of ``by`` and ``order``, so a group of any size
+    is spread over many tasks and stands in sequence there.  A table with one row
+    per group and range holds how many rows come before.  The dealt rows are
+    written once, since a range that is computed again could begin elsewhere.
+    Nulls in ``by`` form a group and come first; tied rows get different ranks.
+    ``size`` names an extra column with the number of rows of the group.
+    """
+    keys = [*by, *order]
+    dealt = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    dealt = materialize(dealt.withColumn("_place", F.monotonically_increasing_id()))
+    part = F.shiftright("_place", 33)  # the upper bits of a place number the partition
+    parts = dealt.groupBy(*by, part.alias("_part")).agg(F.min("_place").alias("_first"), F.count("*").alias("_n"))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    shift = F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")
+    found = [shift.alias("_shift"), *([F.sum("_n").over(group).alias(size)] if size else [])]
+    parts = parts.select(*[F.col(c).alias(f"_of_{c}") for c in by], F.col("_part").alias("_of_part"), *found)
+    same = F.col("_of_part") == part
+    for c in by:
+        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    ranked = dealt.join(parts, same).withColumn(name, F.col("_place") + F.col("_shift"))
+    return ranked.select(*df.columns, name, *([size] if size else []))
+
+
 def trailing_mean(
     df: DataFrame,
     by: Sequence[str],

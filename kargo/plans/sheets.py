@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kargo.functions.text import is_missing, month_start, norm_label, normalize_key, parse_volume
 from kargo.operators.cleaning import ROLES, SheetPipeline
-from kargo.operators.windows import DEFAULT_BUCKET_ROWS, dense_position
+from kargo.operators.windows import ranked_rows
 from kargo.session import materialize
 from kargo.sources.tables import Tables
 
@@ -148,9 +148,10 @@ def encode_json_rows(spark: SparkSession, base: str) -> DataFrame:
 
 def row_index(spark: SparkSession, base: str) -> DataFrame:
     """One gap-free position over all kept rows of all uploads, ordered by upload then row."""
-    p = sheet_pipeline(spark, base)
-    bucket = F.struct(F.col(U), F.floor(F.col(R) / F.lit(DEFAULT_BUCKET_ROWS)).cast("long").alias("b"))
-    return dense_position(p.kept_rows, [], [U, R], bucket, "global_idx").select(U, R, "new_row_idx", "global_idx")
+    kept = sheet_pipeline(spark, base).kept_raw.select(U, R)
+    ranked = materialize(ranked_rows(kept, [], [U, R], "global_idx"))
+    first = ranked.groupBy(U).agg(F.min("global_idx").alias("first"))
+    return ranked.join(first, U).select(U, R, (F.col("global_idx") - F.col("first")).alias("new_row_idx"), "global_idx")
 
 
 def _uploads(spark: SparkSession, base: str) -> DataFrame:
