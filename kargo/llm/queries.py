@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kargo.llm import mixing, near_copies, neighbours, quality, scoring, secrets, urls, warc
+from kargo.llm import html_text, mixing, near_copies, neighbours, quality, scoring, secrets, urls, vector_codes, warc
 from kargo.llm.pieces import Pieces
-from kargo.session import fresh_work_dir
+from kargo.session import fresh_work_dir, materialize
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +92,21 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every page."""
+    texts = table(spark, folder, "pages").select("page_id", "url", html_text.main_text(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Short code of every embedding, its error and that of all embeddings with its label."""
+    coded, books = vector_codes.encode_vectors(table(spark, folder, "embeddings"), "vec_id", "embedding")
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    coded = materialize(coded.select("row.vec_id", "row.label", code.alias("code"), "error"))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.ravel())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
