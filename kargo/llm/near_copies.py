@@ -7,17 +7,19 @@ are candidates, and a pair counts only if the weighted Jaccard similarity of
 the two whole texts reaches the threshold.
 
 Equal texts are joined first.  In a band's bucket every text is compared with
-the bucket's earliest text only, so the work stays linear however large a group
-of copies is.  What sets a text apart from that leader, the shingles that just
-one of the two has, is then bucketed again: two similar texts of which one is
-unlike the leader differ from it in much the same way.  The shingles that only the
-text has are also bucketed by themselves, sample by sample: where many texts share
-a long passage, little else tells which of them are copies.  This goes on until no
-bucket holds two texts that have not met.
+the bucket's earliest text only, so each text meets a bounded number of others
+however large a group of copies is.  In a large group the bands have different
+earliest texts, which tie its members together.
+
+Where many texts share a long passage, whole bands say little about which of them
+are copies.  So each text has further samples, drawn by the full inverse document
+frequency: they come from what few texts have, and one in common makes a candidate.
+A sketch of the samples then rules out pairs that are far from alike, before any
+text is fetched.
 
 Inverse document frequency comes from counts over all documents, kept in a fixed
-number of hash buckets.  It lowers a weight by 5 % at most: a copied text is
-frequent because it is copied, and must not lose its likeness by that.
+number of hash buckets.  In the similarity itself it lowers a weight by 5 % at most:
+a copied text is frequent because it is copied, and must not lose its likeness by that.
 
 Defined cases: null texts are copies of nothing; equal texts without words are
 copies of each other; shorter texts are one shingle of all their words.  The
@@ -32,18 +34,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from kargo.llm import shingles
 from kargo.llm.graph import components
 from kargo.llm.shingles import U64
 from kargo.session import materialize
 
-# Samples drawn, bands, and samples that make a band: for whole texts, and for what sets two texts apart.
-# The second kind takes longer bands, as random edits of one popular text overlap a good deal by chance.
-TEXT_BANDS = (64, 24, 6)
-DIFFERENCE_BANDS = (32, 8, 8)
-# What a text has beyond its leader is its own, so there a single sample in common is a sign of likeness.
-OWN_SAMPLES = 32
+# Samples drawn, bands, samples that make a band, and samples that are keys by themselves.
+SAMPLES, BANDS, BAND_SAMPLES, RARE_SAMPLES = 64, 24, 5, 32
+# Sketches of texts at the threshold agree in fewer samples than this less than once in 10,000 cases.
+SKETCH_MARGIN = 4
+SPREAD = 4096  # pairs of one leader that a task compares
 DF_BUCKETS = 1 << 18
 TRIPLES = 1 << 16
 
@@ -58,9 +60,12 @@ class Sampler:
 
     def weights(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """TF-IDF weight of each shingle: 1 for one that is rare and occurs once."""
+        return (1 + np.log(counts)) * (self.lowest + (1 - self.lowest) * self.rarity(ids))
+
+    def rarity(self, ids: np.ndarray) -> np.ndarray:
+        """Inverse document frequency from 0, in every document, to 1."""
         share = np.maximum(self.frequency[(ids % U64(DF_BUCKETS)).astype(np.int64)], self.common)
-        idf = self.lowest + (1 - self.lowest) * np.log(share) / np.log(self.common)
-        return (1 + np.log(counts)) * idf
+        return np.log(share) / np.log(self.common)
 
     def signatures(self, keys: np.ndarray, weights: np.ndarray, n: int, samples: int) -> np.ndarray:
         """``samples`` draws for each of ``n`` texts; 0 for a text without shingles."""
@@ -130,39 +135,49 @@ def shingle_frequency(docs: DataFrame, text: str) -> np.ndarray:
     return out / max(1, n[buckets < 0].sum())
 
 
-def text_bands(text: Column, sampler) -> Column:
-    """Band keys of a text; ``sampler`` is a broadcast ``Sampler``."""
+def text_keys(text: Column, sampler) -> Column:
+    """Keys under which a text meets others, and a sketch of it; ``sampler`` is a broadcast ``Sampler``."""
 
-    @F.arrow_udf("array<long>")
-    def bands(texts: pa.Array) -> pa.Array:
-        out = []
+    @F.arrow_udf("keys array<long>, sketch binary")
+    def sign(texts: pa.Array) -> pa.Array:
+        out = [pa.array([], pa.struct([("keys", pa.list_(pa.int64())), ("sketch", pa.binary())]))]
         for data, offsets in shingles.text_blocks(texts):
-            keys, counts = shingles.shingle_table(data, offsets)
-            weights = sampler.value.weights(shingles.shingle_ids(keys), counts)
-            samples, *shape = TEXT_BANDS
-            signed = sampler.value.signatures(keys, weights, len(offsets) - 1, samples)
-            present = np.zeros(len(offsets) - 1, bool)
-            present[shingles.text_places(keys)] = True
-            out.append(as_lists(band_keys(signed, *shape), present))
-        return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int64()))
+            found, counts = shingles.shingle_table(data, offsets)
+            ids, n = shingles.shingle_ids(found), len(offsets) - 1
+            signed = sampler.value.signatures(found, sampler.value.weights(ids, counts), n, SAMPLES)
+            rare = sampler.value.signatures(found, np.maximum(sampler.value.rarity(ids), 0.01), n, RARE_SAMPLES).astype(U64)
+            rare = shingles.mixed(rare + (np.arange(1, RARE_SAMPLES + 1, dtype=U64) << U64(32))).view(np.int64)
+            present = np.zeros(n, bool)
+            present[shingles.text_places(found)] = True
+            keys = as_lists(np.hstack([band_keys(signed, BANDS, BAND_SAMPLES), rare]), present)
+            sketch = pa.array([row.tobytes() for row in signed.astype(np.uint8)], pa.binary())
+            out.append(pa.StructArray.from_arrays([keys, sketch], ["keys", "sketch"]))
+        return pa.concat_arrays(out)
+
+    return sign(text)
+
 
-    return bands(text)
+@F.arrow_udf(DoubleType())
+def likeness(left: pa.Array, right: pa.Array) -> pa.Array:
+    """Share of samples in which two sketches agree."""
+    both = [np.frombuffer(b"".join(side.to_pylist()), np.uint8).reshape(-1, SAMPLES) for side in (left, right)]
+    return pa.array((both[0] == both[1]).mean(1))
 
 
 def compared(pairs: DataFrame, sampler) -> DataFrame:
-    """Weighted Jaccard similarity of ``text`` and ``other``, and keys of the shingles that only one has."""
+    """Weighted Jaccard similarity of ``text`` and ``other``."""
 
     def compare(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
-                yield pa.RecordBatch.from_arrays([*part.columns[:2], *similarity(part.column(2), part.column(3), sampler.value)], ["node", "leader", "similarity", "bands"])
+                yield pa.RecordBatch.from_arrays([*part.columns[:2], similarity(part.column(2), part.column(3), sampler.value)], ["node", "leader", "similarity"])
 
-    return pairs.select("node", "leader", "text", "other").mapInArrow(compare, "node binary, leader binary, similarity double, bands array<long>")
+    return pairs.select("node", "leader", "text", "other").mapInArrow(compare, "node binary, leader binary, similarity double")
 
 
-def similarity(left: pa.Array, right: pa.Array, sampler: Sampler) -> tuple[pa.Array, pa.Array]:
-    keys, weights, sizes = [], [], []
+def similarity(left: pa.Array, right: pa.Array, sampler: Sampler) -> pa.Array:
+    keys, weights = [], []
     for texts in (left, right):
         done = 0
         for data, offsets in shingles.text_blocks(texts):
@@ -170,29 +185,13 @@ def similarity(left: pa.Array, right: pa.Array, sampler: Sampler) -> tuple[pa.Ar
             keys.append(found + (U64(done) << U64(64 - shingles.DOC_BITS)))
             weights.append(sampler.weights(shingles.shingle_ids(found), counts))
             done += len(offsets) - 1
-        sizes.append(sum(map(len, keys)))
     keys, weights = np.concatenate(keys), np.concatenate(weights)
     order = np.argsort(keys, kind="stable")
-    keys, weights, of_left = keys[order], weights[order], order < sizes[0]
+    keys, weights = keys[order], weights[order]
     same = np.flatnonzero(keys[1:] == keys[:-1])
-    n = len(left)
-    shared = np.bincount(shingles.text_places(keys[same]), np.minimum(weights[same], weights[same + 1]), n)
-    total = np.bincount(shingles.text_places(keys), weights, n) - shared
-    single = np.ones(len(keys), bool)
-    single[same] = single[same + 1] = False
-    rest = keys[single]
-    present = np.zeros(n, bool)
-    present[shingles.text_places(rest)] = True
-    samples, *shape = DIFFERENCE_BANDS
-    bands = band_keys(sampler.signatures(rest, np.ones(len(rest)), n, samples), *shape)
-    own = keys[single & of_left]
-    has_own = np.zeros(n, bool)
-    has_own[shingles.text_places(own)] = True
-    drawn = sampler.signatures(own, np.ones(len(own)), n, OWN_SAMPLES).astype(U64)
-    drawn = shingles.mixed(drawn + (np.arange(1, OWN_SAMPLES + 1, dtype=U64) << U64(32))).view(np.int64)
-    # A text without shingles of its own repeats a key that it has anyway.
-    bands = np.hstack([bands, np.where(has_own[:, None], drawn, bands[:, :1])])
-    return pa.array(shared / np.maximum(total, 1e-12)), as_lists(bands, present)
+    shared = np.bincount(shingles.text_places(keys[same]), np.minimum(weights[same], weights[same + 1]), len(left))
+    total = np.bincount(shingles.text_places(keys), weights, len(left)) - shared
+    return pa.array(shared / np.maximum(total, 1e-12))
 
 
 def met(members: DataFrame) -> DataFrame:
@@ -201,49 +200,67 @@ def met(members: DataFrame) -> DataFrame:
     return members.join(leaders, "key").select("node", F.col("first.node").alias("leader")).where("node <> leader").distinct()
 
 
-def copy_classes(docs: DataFrame, text: str = "text", min_similarity: float = 0.8) -> DataFrame:
-    """(``doc_id``, ``class_id``) for every row of ``docs``."""
-    context = docs.sparkSession.sparkContext
-    sampler = context.broadcast(Sampler(shingle_frequency(docs, text)))
+def with_both(pairs: DataFrame, values: DataFrame, name: str, other: str) -> DataFrame:
+    """``pairs`` with the value (``node``, ``name``) of the node, and as ``other`` that of its leader.
+
+    A leader of many texts is copied for every ``SPREAD`` of them, so that they need not meet in one task.
+    """
+    parts = materialize(pairs.groupBy("leader").agg(F.ceil(F.count("*") / SPREAD).alias("parts")))
+    leading = values.join(parts.withColumnRenamed("leader", "node"), "node").select(
+        F.col("node").alias("leader"), F.col(name).alias(other), F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
+    )
+    dealt = pairs.join(parts, "leader").withColumn("part", F.pmod(F.xxhash64("node"), "parts")).drop("parts")
+    return dealt.join(leading, ["leader", "part"]).join(values, "node").select("node", "leader", name, other)
+
+
+def classed(docs: DataFrame, text: str = "text", min_similarity: float = 0.8) -> DataFrame:
+    """(``doc_id``, ``node``, ``root``, ``class_id``) for every row of ``docs``: hashes of its text and of its class."""
+    sampler = docs.sparkSession.sparkContext.broadcast(Sampler(shingle_frequency(docs, text)))
     named = docs.select("doc_id", F.unhex(F.md5(text)).alias("node"), F.col(text).alias("text"))
-    signed = materialize(named.withColumn("bands", text_bands(F.col("text"), sampler)).drop("text"))
-    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("rank"), F.first("bands").alias("bands"))
+    signed = materialize(named.withColumn("signed", text_keys(F.col("text"), sampler)).select("doc_id", "node", "signed.*"))
+    nodes = signed.where("node IS NOT NULL").groupBy("node").agg(
+        F.min("doc_id").alias("rank"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")
+    )
     nodes = materialize(nodes)
-    pairs = materialize(met(nodes.select(F.explode("bands").alias("key"), "node", "rank")))
-    wanted = pairs.select("node").unionByName(pairs.select(F.col("leader").alias("node"))).distinct()
+    pairs = materialize(met(nodes.select(F.explode("keys").alias("key"), "node", "rank")))
+    least = min_similarity - SKETCH_MARGIN * (min_similarity * (1 - min_similarity) / SAMPLES) ** 0.5
+    alike = with_both(pairs, nodes.select("node", "sketch"), "sketch", "other").where(likeness("sketch", "other") >= least)
+    alike = materialize(alike.select("node", "leader"))
+    wanted = alike.select("node").unionByName(alike.select(F.col("leader").alias("node"))).distinct()
     # The list of candidates grows with the corpus, so it is never broadcast.
     texts = materialize(named.select("node", "text").join(wanted.hint("merge"), "node", "left_semi").dropDuplicates(["node"]))
-    ranks, seen, links = nodes.select("node", "rank"), pairs, None
-    while not pairs.isEmpty():
-        both = pairs.join(texts, "node").join(texts.select(F.col("node").alias("leader"), F.col("text").alias("other")), "leader")
-        checked = materialize(compared(both, sampler))
-        similar = checked.where(F.col("similarity") >= min_similarity).select(F.col("node").alias("a"), F.col("leader").alias("b"))
-        links = similar if links is None else links.unionByName(similar)
-        apart = checked.select(F.explode("bands").alias("band"), "node", "leader")
-        members = apart.select(F.xxhash64("leader", "band").alias("key"), "node").distinct().join(ranks, "node")
-        pairs = materialize(met(members).join(seen, ["node", "leader"], "left_anti"))
-        seen = seen.unionByName(pairs)
-    first = nodes.select("node", "rank", F.col("node").alias("root"))
-    if links is not None:
-        roots = components(links)
-        first = nodes.select("node", "rank").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    links = compared(with_both(alike, texts, "text", "other"), sampler).where(F.col("similarity") >= min_similarity)
+    roots = components(links.select(F.col("node").alias("a"), F.col("leader").alias("b")))
+    first = nodes.select("node", "rank").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = first.groupBy("root").agg(F.min("rank").alias("class_id"))
-    of_node = first.select("node", "root").join(classes, "root").select("node", "class_id")
+    of_node = first.select("node", "root").join(classes, "root").select("node", "root", "class_id")
+    alone = F.unhex(F.md5(F.concat(F.lit("no text "), F.coalesce(F.col("doc_id").cast("string"), F.lit("-")))))
     return signed.select("doc_id", "node").join(of_node, "node", "left").select(
-        "doc_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id")
+        "doc_id", "node", F.coalesce("root", alone).alias("root"),
+        F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
     )
 
 
+def copy_classes(docs: DataFrame, text: str = "text", min_similarity: float = 0.8) -> DataFrame:
+    """(``doc_id``, ``class_id``) for every row of ``docs``."""
+    return classed(docs, text, min_similarity).select("doc_id", "class_id")
+
+
 def first_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One document of each class, that with the smallest id; rows without an id stay.
+    """One row of each class of copies, that with the smallest id.
 
-    Of rows that repeat a chosen id one stays.
+    Rows are told apart by id and text, so different texts under one id don't stand
+    for each other.  Of rows that repeat both, one stays.
     """
-    classes = copy_classes(docs, text).groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.count("*").alias("n"))
-    classes = materialize(classes.where("class_id < doc_id OR n > 1"))
-    kept = docs.join(classes.where("class_id < doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    repeated = classes.where("class_id = doc_id").select("doc_id")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    rows = materialize(classed(docs, text).groupBy("doc_id", "node", "root").agg(F.count("*").alias("n")))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node")
+    first = rows.groupBy("root").agg(F.min(order).alias("first"))
+    rows = materialize(rows.join(first, "root").select(F.col("doc_id").alias("of"), F.col("node").alias("hash"), "n", order.eqNullSafe(F.col("first")).alias("stays")))
+    named = docs.select(F.struct("*").alias("row"), F.unhex(F.md5(text)).alias("node"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("of")) & F.col("node").eqNullSafe(F.col("hash"))
+    kept = named.join(rows.where("NOT stays"), same, "left_anti")
+    repeated = rows.where("stays AND n > 1")
+    if not repeated.isEmpty():
+        once = kept.join(repeated, same, "left_semi").groupBy("row.doc_id", "node").agg(F.first("row").alias("row")).select("row", "node")
+        kept = kept.join(repeated, same, "left_anti").unionByName(once)
+    return kept.select("row.*")

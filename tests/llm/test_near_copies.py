@@ -70,6 +70,33 @@ def test_copies_are_found_among_texts_that_share_a_long_passage(spark):
     assert [got[order[i]] for i in range(300)] == [min(order[i], order[i ^ 1]) for i in range(300)]
 
 
+def test_members_of_a_large_group_meet_few_texts(spark):
+    """Many random edits of one text: linked members end up in one class, though each is compared with few others."""
+    rng = random.Random(5)
+    base = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(150)]
+    texts = []
+    for _ in range(500):
+        new = list(base)
+        for place in rng.sample(range(150), rng.randint(0, 8)):
+            new[place] = str(rng.random())
+        texts.append(" ".join(new))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.copy_classes(df).collect()}
+    sets = [shingle_set(t) for t in texts]
+    linked = [(i, j) for i in range(500) for j in range(i) if len(sets[i] & sets[j]) >= 0.82 * len(sets[i] | sets[j])]
+    assert sum(got[i] == got[j] for i, j in linked) >= 0.99 * len(linked) > 1000
+
+
+def test_one_row_of_each_class_stays(spark):
+    """Ids that repeat with other texts, missing ids, repeated rows and a column named as one of the operator's own."""
+    rows = [(1, "a b c", "x"), (1, "d e f", "x"), (2, "a b c", "y"), (None, "d e f", "y"), (None, "g", "z"), (3, "h", "z"), (3, "h", "z"), (4, None, "z"), (5, None, "z")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, node string")
+    kept = near_copies.first_of_each(df)
+    assert kept.columns == df.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, "a b c", "x"), (1, "d e f", "x"), (None, "g", "z"), (3, "h", "z"), (4, None, "z"), (5, None, "z")], key=str)
+    assert near_copies.first_of_each(df.limit(0)).collect() == []
+
+
 def test_long_chains_are_one_component(spark):
     links = spark.range(60).selectExpr("id * 7 % 61 AS a", "(id + 1) * 7 % 61 AS b").where("a <> 21")
     roots = {r.node: r.root for r in components(links).collect()}
