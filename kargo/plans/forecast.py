@@ -1,7 +1,7 @@
 """Forecast jobs over stored rows and earlier forecast runs.
 
 The single-request jobs default to kind ``muat``, target August 2023 and a
-three-month window; ``run_pending_forecasts`` evaluates every pending request
+three-month window; ``pending_forecasts`` evaluates every pending request
 of ``prediction_results`` in one plan, and ``forecast_backtest`` every
 (kind, month) that has three months of actual history.
 """
@@ -254,11 +254,17 @@ def forecast_month(spark: SparkSession, base: str) -> DataFrame:
 # ------------------------------------------------------------ many requests
 def pending_requests(prediction_results: DataFrame) -> DataFrame:
     """Pending forecast runs as a request table (invalid parameters kept, they fail)."""
-    return prediction_results.where(norm_label(F.col("status")) == "pending").select(
+    return request_columns(prediction_results.where(norm_label(F.col("status")) == "pending"))
+
+
+def request_columns(prediction_results: DataFrame, *others: str) -> DataFrame:
+    """Forecast runs as a request table: dataset kind, target month and window."""
+    return prediction_results.select(
         F.col("id").alias(RQ),
         norm_label(F.col("tipe_file")).alias("kind"),
         month_start(F.col("tahun_prediksi"), F.col("bulan_prediksi")).alias("target"),
         F.col("window_size").alias("w"),
+        *others,
     )
 
 
@@ -273,7 +279,7 @@ def pending_plan(spark: SparkSession, base: str) -> ForecastPlan:
     )
 
 
-def run_pending_forecasts(spark: SparkSession, base: str) -> DataFrame:
+def pending_forecasts(spark: SparkSession, base: str) -> DataFrame:
     """Forecasts of every pending request; requests see only runs completed before the job."""
     p = pending_plan(spark, base)
     return p.forecasts.select(
@@ -305,7 +311,7 @@ def forecast_request_status(spark: SparkSession, base: str) -> DataFrame:
 def run_summary(spark: SparkSession, base: str) -> DataFrame:
     """Status and result count per forecast run after the pending requests have run."""
     t = Tables(spark, base)
-    results = run_pending_forecasts(spark, base).groupBy("prediction_result_id").agg(F.count(F.lit(1)).alias("_new"))
+    results = pending_forecasts(spark, base).groupBy("prediction_result_id").agg(F.count(F.lit(1)).alias("_new"))
     stored = t.prediction_details.groupBy("prediction_result_id").agg(F.count(F.lit(1)).alias("_old"))
     pr = t.prediction_results
     pending = norm_label(F.col("status")) == "pending"

@@ -1,11 +1,13 @@
 """Write jobs: forecast runs, chained forecasts and cleaning reruns."""
 
+import datetime
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
-from kargo.plans import forecast, io_jobs
+from kargo.plans import forecast, forecast_runs, io_jobs
 from kargo.session import finished_folders
 
 
@@ -17,19 +19,19 @@ def stopped_write(*path: str) -> None:
 def test_forecast_runs_rerun_redoes_nothing(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     out = tempfile.mkdtemp(prefix="kargo-runs-")
-    stopped_write(out, "prediction_details", "copy-stopped")
+    stopped_write(out, "prediction_details", "manifest-0-stopped")
     stopped_write(out, "prediction_results", "version-stopped")
-    first = sorted(map(tuple, io_jobs.run_forecast_requests(spark, base, out)
+    first = sorted(map(tuple, forecast_runs.run_forecast_requests(spark, base, out).details
                        .select("prediction_result_id", "komoditas", "volume_predicted").collect()), key=repr)
     root = os.path.join(out, "prediction_results")
     (latest,) = finished_folders(spark, os.path.join(root, "version-*"))
     runs = spark.read.parquet(latest)
     assert runs.where(F.lower(F.trim("status")) == "pending").count() == 0
-    want = {(r.prediction_result_id, r.komoditas) for r in forecast.run_pending_forecasts(spark, base).collect()}
+    want = {(r.prediction_result_id, r.komoditas) for r in forecast.pending_forecasts(spark, base).collect()}
     pending_ids = {r.id for r in spark.read.parquet(os.path.join(base, "prediction_results.parquet"))
                    .where(F.lower(F.trim("status")) == "pending").collect()}
     assert {(p, k) for p, k, _ in first if p in pending_ids} == want
-    second = sorted(map(tuple, io_jobs.run_forecast_requests(spark, base, out)
+    second = sorted(map(tuple, forecast_runs.run_forecast_requests(spark, base, out).details
                         .select("prediction_result_id", "komoditas", "volume_predicted").collect()), key=repr)
     assert second == first
 
@@ -49,7 +51,7 @@ def test_chained_forecast_resumes(spark, data_dir):
 def test_clean_rerun_leaves_same_rows(spark, data_dir):
     base = os.path.join(data_dir, "sf0.001")
     out = tempfile.mkdtemp(prefix="kargo-clean-")
-    stopped_write(out, "preprocessed_data", "copy-stopped")
+    stopped_write(out, "preprocessed_data", "manifest-0-stopped")
     r1 = io_jobs.clean_uploads_job(spark, base, out)
     rows1 = sorted((r.upload_file_id, r.baris_index, r.kolom_nilai) for r in r1.stored.collect())
     r2 = io_jobs.clean_uploads_job(spark, base, out)
@@ -63,3 +65,45 @@ def test_clean_rerun_leaves_same_rows(spark, data_dir):
         per[u] = per.get(u, 0) + 1
     cleaned = {r.upload_file_id for r in r2.cleaned.select("upload_file_id").distinct().collect()}
     assert all(counts[u] == per[u] for u in cleaned)
+
+
+def changed_tables(spark, data_dir, folder, **changes):
+    """A folder of tables like ``folder``, with some of them replaced."""
+    out = tempfile.mkdtemp(prefix="kargo-tables-")
+    for name in ("upload_files", "sheet_headers", "sheet_rows", "preprocessed_data", "prediction_results", "prediction_details"):
+        path = os.path.join(data_dir, folder, f"{name}.parquet")
+        if name in changes:
+            changes[name].write.parquet(os.path.join(out, f"{name}.parquet"))
+        else:
+            os.symlink(path, os.path.join(out, f"{name}.parquet"))
+    return out
+
+
+def test_stale_forecasts_are_refreshed(spark, data_dir):
+    """Two months of history for one commodity; uploads arrive before and after the runs (made up for the test)."""
+    at = lambda day: datetime.datetime(2023, 5, day)
+    uploads = [(1, " Muat", 3, 2023, "processed", None, "a", at(1)), (2, "muat", 4, 2023, "Processed", None, "b", at(9)),
+               (3, "muat", 4, 2023, "uploaded", None, "c", at(9)), (4, "ekspor", 4, 2023, "processed", None, "d", at(9))]
+    stored = [(i, u, "all_features", json.dumps({"Komoditas": "Beras", "Volume": v}), 0) for i, u, v in ((1, 1, "10"), (2, 2, "30"), (3, 3, "5"), (4, 4, "7"))]
+    runs = [(1, "muat", 5, 2023, 2, "Completed ", at(1), at(5)), (2, "muat", 5, 2023, 2, "completed", at(1), at(10)),
+            (3, "muat", 5, 2023, 2, "completed", at(1), None), (4, "muat", 5, 2023, 3, "completed", at(1), at(5)), (5, "muat", 5, 2023, 2, "error", at(1), at(5))]
+    details = [(1, 1, "", "", "Beras ", 11.0, "{}"), (2, 1, "", "", "Beras", 12.0, "{}"), (3, 1, "", "", None, 3.0, "{}"), (4, 4, "", "", "Kopi", 4.0, "{}"), (5, 2, "", "", "Beras", 5.0, "{}")]
+    schema = lambda name: spark.read.parquet(os.path.join(data_dir, "sf0.001", f"{name}.parquet")).schema
+    tables = {"upload_files": uploads, "preprocessed_data": stored, "prediction_results": runs, "prediction_details": details}
+    base = changed_tables(spark, data_dir, "sf0.001", **{n: spark.createDataFrame(rows, schema(n)) for n, rows in tables.items()})
+    out = tempfile.mkdtemp(prefix="kargo-stale-")
+    compared, failed = forecast_runs.refresh_stale_runs(spark, base, out)
+    assert sorted(map(tuple, compared.collect()), key=str) == [(1, "", 1, 3.0, None), (1, "Beras", 1, 12.0, 20.0), (4, "Kopi", 1, 4.0, None)]
+    assert [(r.prediction_result_id, r.status, r.missing_keys) for r in failed.collect()] == [(4, "missing months", ["2_2023"])]
+    again, _ = forecast_runs.refresh_stale_runs(spark, base, out)  # run 1 is up to date now
+    assert [r.prediction_result_id for r in again.collect()] == [4]
+
+
+def test_cleaned_sheets_are_forecast(spark, data_dir):
+    base = os.path.join(data_dir, "sf0.01")
+    out = tempfile.mkdtemp(prefix="kargo-clean-forecast-")
+    run = forecast_runs.clean_and_forecast(spark, base, out, w=1)
+    new = run.results.where(F.col("id") > spark.read.parquet(f"{base}/prediction_results.parquet").agg(F.max("id")).first()[0]).collect()
+    assert {r.tipe_file for r in new} == {"muat", "bongkar", "antarpulau", "ekspor"} and all(r.status in ("completed", "error") for r in new)
+    found = {r.prediction_result_id: r.n for r in run.forecasts.groupBy("prediction_result_id").agg(F.count("*").alias("n")).collect()}
+    assert {r.id: r.total_predicted for r in new if r.total_predicted} == found != {}
