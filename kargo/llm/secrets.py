@@ -8,7 +8,8 @@ length-prefixed fields of an SSH key, or as the JSON header and claims of a
 signed token.  Only private keys encrypted under PEM headers are known by those.
 
 Spans are half-open and count code points.  Defined cases: null text counts as
-empty and has no spans; repeated rows get the same spans.
+empty and has no spans; repeated rows get the same spans; the time for a text grows
+with its length, long encoded runs included; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -35,12 +36,12 @@ ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]+")
 ANY_HEX = re.compile(rb"(?:[0-9A-Fa-f]{2})+")
 ENCODED = re.compile(rb"[A-Za-z0-9+/_-]{32,}={0,2}")
-SIGNED = re.compile(rb"([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
+SIGNED = re.compile(rb"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{8,})\.([A-Za-z0-9_-]{2,})\.[A-Za-z0-9_-]*")
 PEM = re.compile(rb"-----BEGIN ([A-Z0-9 ]*)PRIVATE KEY-----((?:[^-]|-(?!----BEGIN ))*?)-----END \1PRIVATE KEY-----")
 # In JSON and source code, a key's line ends and some of its characters are escaped, and its lines may be joined strings.
 ESCAPED_CHAR = re.compile(rb"\\+u00([0-9A-Fa-f]{2})")
 LINE_END = re.compile(rb"""\\+[nrt]|["'`][\s+.,\\]*["'`]""")
-HEADER = re.compile(rb"[A-Za-z][A-Za-z0-9-]*:[^\n]*")
+HEADER = re.compile(rb"^[^A-Za-z\n]*+[A-Za-z][A-Za-z0-9-]*+:[^\n]*", re.MULTILINE)
 SSH_MAGIC = b"openssh-key-v1\0"
 
 

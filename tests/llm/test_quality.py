@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,5 +73,18 @@ def test_prose_with_everyday_phrases_and_quotes_stays(spark):
     assert quality.keep_clean(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().text == text
 
 
+def test_wrapped_prose_lists_and_verse_stay(spark):
+    """Made up for the test: text whose single lines often lack sentence marks, and menus, which lack them throughout."""
+    sentence = "In the evening the boats came back one after the other with lamps at the bow and nobody on the pier said a word until the last was in."
+    wrapped = "\n".join(textwrap.wrap(" ".join([sentence] + [sentence.replace("boats", f"boats of village {i}") for i in range(4)]), 72))
+    recipe = "What you need\n\nFor the dough:\n- flour from the mill\n- a spoon of salt\n- warm water\n\n" + wrapped
+    verse = "The river takes the long way home\nby mill and meadow, stone and loam\nand never asks the hill\nwhy it is standing still."
+    menu = "\n".join(["Home", "News", "Sport", "Travel", "Letters to the editor", "Weather", "Contact", "Imprint", "Jobs"])
+    texts = [wrapped, verse + "\n\n\n" + wrapped, menu + "\n\n" + wrapped, recipe, "\n\n".join([menu] * 9)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r.doc_id: r.text for r in quality.keep_clean(df, rules=quality.LineRules(max_repeated=1.0)).collect()}
+    assert kept == {0: texts[0], 1: texts[1], 2: "\n" + wrapped, 3: texts[3]}
+
+
 def test_empty_table(spark):
     assert quality.judge(spark.createDataFrame([], "doc_id long, text string")).collect() == []
