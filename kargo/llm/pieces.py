@@ -11,11 +11,14 @@ encoder.
 
 Defined cases: null text gives null, empty text no ids.  A character outside the
 vocabulary becomes its UTF-8 bytes, and so does a literal U+2581, which the
-models use for a space; decoding therefore returns every text exactly.
+models use for a space; decoding therefore returns every text exactly.  Time grows
+with the length of a text, runs of spaces and text without any included.  Repeated
+rows get the same ids, and an empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 
 import numpy as np
@@ -33,6 +36,7 @@ BLOCK_BYTES = 1 << 22
 KNOWN_WORDS = 1_000_000  # words remembered between texts before the memory is begun anew
 DECODED_IDS = 1 << 20  # looked up at once
 DECODED_ROWS = 512
+LONG_WORD = 1000
 NONE = 1 << 40
 
 
@@ -150,17 +154,29 @@ class PieceModel:
         self.maybe_pair[pair_slots(self.pairs)] = True
 
     def merge(self, word: str, most: int | None = None) -> list[int]:
-        """Merge a word's characters step by step, the best-ranked and leftmost pair first, ``most`` times."""
+        """Merge a word's characters step by step, the best-ranked and leftmost pair first, ``most`` times.
+
+        Pairs wait in a queue, and parts know their neighbours, so a step costs the same in words of any length.
+        """
         parts = [self.piece.get(c, -1 - ord(c)) for c in word]
-        while most is None or most > 0:
-            ranked = [(self.pair_rank.get(a << 20 | b, NONE) if a >= 0 and b >= 0 else NONE, k) for k, (a, b) in enumerate(zip(parts, parts[1:]))]
-            rank, k = min(ranked, default=(NONE, 0))
-            if rank == NONE:
-                break
-            joined = self.piece["".join(self._name(x) for x in parts[k : k + 2])]
-            parts[k : k + 2] = [joined]
+        after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
+        rank_of = lambda a, b: self.pair_rank.get(a << 20 | b, NONE) if a >= 0 and b >= 0 else NONE
+        queue = [(rank, k, a, b) for k, (a, b) in enumerate(zip(parts, parts[1:])) if (rank := rank_of(a, b)) < NONE]
+        heapq.heapify(queue)
+        while queue and (most is None or most > 0):
+            _, k, a, b = heapq.heappop(queue)
+            right = after[k]
+            if parts[k] != a or right >= len(parts) or parts[right] != b:
+                continue  # one of the two has been merged since
+            parts[k], parts[right] = self.piece[self._name(a) + self._name(b)], None
+            after[k] = after[right]
+            if after[k] < len(parts):
+                before[after[k]] = k
+            for left in (before[k], k):
+                if left >= 0 and after[left] < len(parts) and (rank := rank_of(parts[left], parts[after[left]])) < NONE:
+                    heapq.heappush(queue, (rank, left, parts[left], parts[after[left]]))
             most = None if most is None else most - 1
-        return parts
+        return [part for part in parts if part is not None]
 
     def _name(self, i: int) -> str:
         return self.text[i].decode().replace(" ", SPACE)
@@ -231,7 +247,8 @@ class PieceModel:
         parts: list[np.ndarray] = [np.zeros(0, np.int64)] * len(words)
         by_size: dict[int, list[int]] = {}
         for k, word in enumerate(words):
-            if self.merges and word.startswith("  "):  # runs of spaces tie in rank: merge them one by one
+            # Runs of spaces tie in rank, and a search would go through a very long word alone: merge these step by step.
+            if self.merges and (word.startswith("  ") or len(word) > LONG_WORD):
                 spaces = len(word) - len(word.lstrip(" "))
                 parts[k] = np.array(self.merge(SPACE * spaces + word[spaces:].replace(SPACE, chr(0x10FFFF))), np.int64)
                 parts[k][parts[k] == -1 - 0x10FFFF] = -1 - (ord(SPACE) if SPACE in word else 0x10FFFF)

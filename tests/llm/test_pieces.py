@@ -1,6 +1,7 @@
 """Encoding against the model's own encoder, and exact round trips."""
 
 import random
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -49,3 +50,15 @@ def test_unigram_path_has_the_largest_sum():
     ids, _ = model.viterbi(pieces.code_points([word]))
     assert np.isclose(model.score[ids].sum(), best(word))
     assert b"".join(model.text[i] for i in ids).decode() == word.replace(pieces.SPACE, " ")
+
+
+def test_long_texts_take_seconds_and_keep_their_ids():
+    rng = random.Random(9)
+    letters = lambda chars, n: "".join(rng.choices(chars, k=n))
+    texts = [" " * 100_000 + "x", letters("的一是不了人我在有他这中大来上国", 100_000), letters("thenigsor", 40_000), letters("ab ", 50_000), pieces.SPACE * 2000]
+    model = pieces.PieceModel(pieces.default_model())
+    start = time.monotonic()
+    flat, sizes = model.encode(pa.array(texts))
+    assert time.monotonic() - start < 20
+    own = sentencepiece.SentencePieceProcessor(model_file=pieces.default_model())
+    assert [x.tolist() for x in np.split(flat, np.cumsum(sizes)[:-1])][:4] == own.encode(texts[:4])
