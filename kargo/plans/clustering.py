@@ -18,13 +18,13 @@ from kargo.operators.cleaning import SheetPipeline, _at
 from kargo.operators.clustering import (
     GID,
     IDX,
-    KMeansFit,
     centroid_distance,
-    fit_kmeans,
     sample_points,
     silhouette,
 )
-from kargo.plans.sheets import sheet_pipeline
+from kargo.operators.kmeans import KMeansFit, fit_kmeans
+from kargo.operators.windows import ranked_rows
+from kargo.plans.sheets import route_monthly_volume, sheet_pipeline
 from kargo.functions.text import unique_names
 from kargo.session import materialize
 
@@ -90,7 +90,7 @@ class ClusterJob:
 
     @cached_property
     def fit(self) -> KMeansFit:
-        return fit_kmeans(self.spark, self.table.select(GID, IDX, "z"), self.params)
+        return fit_kmeans(self.table.select(GID, IDX, "z"), self.params)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -258,3 +258,35 @@ def kmeans_k_sweep(spark: SparkSession, base: str) -> DataFrame:
     return m.select(
         F.expr(f"{GID} div 100").alias(U), (F.col(GID) % 100).cast("int").alias("k"), "inertia", "silhouette", "n_rows"
     )
+
+
+# ------------------------------------------------------- routes over all uploads
+@dataclass
+class RouteSegments:
+    """Clusters of each dataset kind's routes by their shipping history."""
+
+    routes: DataFrame  # tipe_file, route keys, volume, n_months, cluster
+    centres: DataFrame  # tipe_file, cluster, feature, value in original units
+    sizes: DataFrame  # tipe_file, cluster, size
+    failed: DataFrame  # tipe_file, reason
+
+
+def route_segments(monthly: DataFrame, k: int = DEFAULT_K) -> RouteSegments:
+    """Cluster the routes of each kind on total volume and number of months, given their monthly volumes."""
+    keys = ["origin_key", "destination_key", "commodity_key"]
+    routes = monthly.groupBy("tipe_file", *keys).agg(F.sum("volume").alias("volume"), F.count_distinct("month").alias("n_months"))
+    routes = materialize(ranked_rows(routes, ["tipe_file"], keys, "place").withColumn(GID, F.xxhash64("tipe_file")))
+    kinds = materialize(routes.select(GID, "tipe_file").distinct())
+    features = F.array(F.lit("volume"), F.lit("n_months"))
+    vectors = standardized_vectors(routes.select(
+        F.col(GID).alias(U), F.col("place").alias("baris_index"), features.alias("features"), F.array("volume", F.col("n_months").cast("double")).alias("x")
+    )).withColumnsRenamed({U: GID, "baris_index": IDX})
+    job = ClusterJob(monthly.sparkSession, vectors, kinds.select(GID, F.lit(check_k(k)).alias("k"), F.lit("k-means++").alias("init")))
+    named = lambda found: found.join(kinds, GID).drop(GID)
+    clustered = routes.join(job.labels.withColumnRenamed(IDX, "place"), [GID, "place"])
+    return RouteSegments(clustered.select("tipe_file", *keys, "volume", "n_months", "cluster"), named(job.profiles), named(job.sizes), named(job.fit.failed))
+
+
+def segment_routes(spark: SparkSession, base: str) -> DataFrame:
+    """Cluster of every route within its dataset kind, by volume and months over all uploads."""
+    return route_segments(route_monthly_volume(spark, base)).routes

@@ -1,5 +1,6 @@
 """Feature choice, moving averages, k-means and its quality measures."""
 
+import datetime
 import math
 
 import numpy as np
@@ -7,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from kargo.operators.cleaning import SheetPipeline
-from kargo.operators.clustering import centroid_distance, fit_kmeans, kmeans_in_memory, silhouette
+from kargo.operators import kmeans
+from kargo.operators.clustering import centroid_distance, silhouette
 from kargo.operators.features import FeaturePlan
 from kargo.operators.windows import dense_position, trailing_mean
+from kargo.plans.clustering import route_segments
 from tests.helpers import sheet
 
 
@@ -89,11 +92,11 @@ def test_measures_given_labels(spark):
 def test_kmeans_recovers_groups(spark):
     pts = _points(spark, [0.0, 2.0, 10.0, 12.0])
     params = spark.createDataFrame([(1, 2, "k-means++")], "gid long, k int, init string")
-    fit = fit_kmeans(spark, pts, params)
+    fit = kmeans.fit_kmeans(pts, params)
     lab = {r.idx: r.cluster for r in fit.assignments.collect()}
     assert lab[0] == lab[1] and lab[2] == lab[3] and lab[0] != lab[2]
     params4 = spark.createDataFrame([(1, 4, "k-means++")], "gid long, k int, init string")
-    fit4 = fit_kmeans(spark, pts, params4)
+    fit4 = kmeans.fit_kmeans(pts, params4)
     assert fit4.assignments.count() == 0 and fit4.failed.count() == 1
 
 
@@ -102,7 +105,8 @@ def test_in_memory_fit_is_local_optimum():
     z = np.concatenate([rng.normal(c, 0.3, size=(60, 2)) for c in (-2, 0, 2)])
     idx = np.arange(len(z))
     for init in ("k-means++", "random"):
-        lab, dist, cen = kmeans_in_memory(z, idx, 7, 3, init, 10, 300, 42)
+        fit = kmeans.settled(kmeans.begin(3, init, 10, 42, 300), 7, idx, z)
+        lab, cen = kmeans.labelled(fit, z)[0], fit["centres"][int(np.argmin(fit["sse"]))]
         assert set(lab) == {0, 1, 2}
         for c in range(3):
             assert np.allclose(cen[c], z[lab == c].mean(0))
@@ -116,7 +120,7 @@ def test_distributed_fit_is_local_optimum(spark):
     rows = [(g, i, [float(a), float(b)]) for g in (1, 2) for i, (a, b) in enumerate(z)]
     pts = spark.createDataFrame(rows, "gid long, idx long, z array<double>").repartition(4)
     params = spark.createDataFrame([(1, 3, "k-means++"), (2, 3, "random")], "gid long, k int, init string")
-    fit = fit_kmeans(spark, pts, params, local_max_points=0)
+    fit = kmeans.fit_kmeans(pts, params, block_points=50)
     out = fit.assignments.collect()
     for g in (1, 2):
         lab = np.array([r.cluster for r in sorted((r for r in out if r.gid == g), key=lambda r: r.idx)])
@@ -126,6 +130,40 @@ def test_distributed_fit_is_local_optimum(spark):
         assert np.all(d2[np.arange(len(z)), lab] <= d2.min(1) + 1e-9)
 
 
+def test_blocks_do_not_change_the_fit(spark):
+    """Groups in one block and in many give the same clusters, repeated points and far outliers included."""
+    rng = np.random.default_rng(8)
+    rows = []
+    for g, k in ((1, 3), (2, 6), (-3, 2)):
+        z = np.concatenate([np.repeat(rng.normal(size=(2, 3)), 80, axis=0), rng.normal(size=(90, 3)), [[50.0, 0, 0], [0, 70.0, 0], [0, 0, -90.0]]])
+        rows += [(g, i, v.tolist()) for i, v in enumerate(z)]
+    pts = spark.createDataFrame(rows, "gid long, idx long, z array<double>").repartition(3)
+    params = spark.createDataFrame([(1, 3, "k-means++"), (2, 6, "k-means++"), (-3, 2, "random"), (9, 2, "random")], "gid long, k int, init string")
+    one, many = ({(r.gid, r.idx): r.cluster for r in kmeans.fit_kmeans(pts, params, block_points=n).assignments.collect()} for n in (10_000, 40))
+    assert one == many and len(one) == len(rows)
+    assert [len({c for (g, _), c in one.items() if g == group}) for group in (1, 2, -3)] == [3, 6, 2]
+
+
+def test_empty_clusters_move_apart():
+    """Three centres at one place: the two that get no points move to the two farthest points."""
+    z = np.array([[0.0], [0.1], [9.0], [20.0]])
+    fit = kmeans.begin(3, "random", 1, 0, 300) | {"centres": np.zeros((1, 3, 1))}
+    moved = kmeans.advance(fit, kmeans.survey(fit, 1, np.arange(4), z))["centres"][0][:, 0]
+    assert sorted(moved) == [7.275, 9.0, 20.0]
+
+
+def test_routes_are_segmented_per_kind(spark):
+    months = [(kind, f"r{i}", m, v) for kind, n in (("muat", 40), ("ekspor", 3)) for i in range(n) for m in range(1 + i % 4) for v in [10.0 ** (i % 3)]]
+    monthly = spark.createDataFrame([(k, datetime.date(2024, 1 + m, 1), r, "d", "c", v) for k, r, m, v in months],
+                                    "tipe_file string, month date, origin_key string, destination_key string, commodity_key string, volume double")
+    found = route_segments(monthly)
+    rows = found.routes.collect()
+    assert len(rows) == 40 and {r.tipe_file for r in rows} == {"muat"} and {r.cluster for r in rows} == {0, 1, 2}
+    assert {(r.tipe_file, r.reason) for r in found.failed.collect()} == {("ekspor", "too few rows for k clusters")}
+    assert sum(r.size for r in found.sizes.collect()) == 40
+    assert {r.feature for r in found.centres.collect()} == {"volume", "n_months"}
+
+
 def test_upload_kmeans_is_local_optimum(spark, data_dir):
     from kargo.plans.clustering import upload_cluster_job
 
