@@ -91,3 +91,14 @@ def test_only_whole_json_objects_are_read(spark):
     texts = ['{"a": "1"}', "{'a': '1'}", '{"a": "1"} x', '{"a": "1"}, {"b": "2"}', '{"a": ', "[1]", "null", "{}", ' {"a": null} ']
     rows = decode_rows(stored(spark, [(i, 1, i, t) for i, t in enumerate(texts)])).collect()
     assert {r.id: r.fields for r in rows} == {0: {"a": "1"}, 7: {}, 8: {"a": None}}
+
+
+def test_numbers_stay_as_written_and_nothing_may_follow_the_object(spark):
+    texts = {
+        '{"a":1.50,"b":{"c":[7,8.0]},"d":1e3,"s":"x 5, [\\"6\\"]","e":-0.10,"t":true,"a":2.00}': {"a": "2.00", "b": '{"c":[7,8]}', "d": "1e3", "s": 'x 5, ["6"]', "e": "-0.10", "t": "true"},
+        '{"a":1}] junk': None, '{"a":1}} junk': None, '{"a":1} {"b":2}': None, '{"a":1}] [{"b":2}': None, '{"a":"]"}': {"a": "]"}, '{"n":12345678901234567890.10}': {"n": "12345678901234567890.10"},
+    }
+    rows = decode_rows(stored(spark, [(i, 1, i, t) for i, t in enumerate(texts)])).collect()
+    got = {r.id: r.fields for r in rows}
+    for i, (text, want) in enumerate(texts.items()):
+        assert got.get(i) == want, text
