@@ -13,6 +13,7 @@ from kargo.operators.clustering import centroid_distance, silhouette
 from kargo.operators.features import FeaturePlan
 from kargo.operators.windows import dense_position, trailing_mean
 from kargo.plans.clustering import route_segments
+from kargo.plans.io_jobs import feature_averages
 from tests.helpers import sheet
 
 
@@ -198,3 +199,9 @@ def test_silhouette_over_several_blocks(spark, monkeypatch):
         a, b = mean.pop(int(lab[i])), min(mean.values())
         scores.append((b - a) / max(a, b))
     assert silhouette(pts, labels).first().silhouette == pytest.approx(np.mean(scores))
+
+
+def test_columns_of_one_name_are_averaged_apart(spark):
+    """Headers a, a and a.1: the second is renamed to a.1, as the third is called already."""
+    found = feature_averages(_features(spark, ["a", "a", "a.1"], [["1", "10", "100"], ["3", "30", "300"]]).matrix, 2)
+    assert sorted(r.moving_avg for r in found.where("new_row_idx = 1").collect()) == [2.0, 20.0, 200.0]
