@@ -71,7 +71,8 @@ def as_written(members: Column, text: Column) -> Column:
     restored = F.transform(
         members, lambda m, i: F.when(is_json_number(m), F.struct(m["name"].alias("name"), m["type"].alias("type"), F.get(numbers, before(i)).alias("text"))).otherwise(m)
     )
-    return F.when(F.exists(members, is_json_number), restored).otherwise(members)
+    # Most texts hold strings only, which a look at the text tells sooner than one at the members.
+    return F.when(text.rlike(r":\s*+-?[0-9]"), restored).otherwise(members)
 
 
 def decode_rows(stored: DataFrame) -> DataFrame:
