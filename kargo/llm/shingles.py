@@ -32,7 +32,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> U64(32))
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=8)
 def _powers(base: int, size: int) -> np.ndarray:
     steps = np.full(size, base, U64)
     steps[0] = 1
@@ -54,6 +54,14 @@ def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[np.n
         first = last
 
 
+def slice_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to its end."""
+    size = 1 << max(20, int(len(data)).bit_length())
+    sums = np.zeros(len(data) + 1, U64)
+    np.cumsum((data.astype(U64) + U64(1)) * _powers(BASE, size)[: len(data)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _powers(UNBASE, size)[starts])
+
+
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a block, and where each text's words begin and end."""
     if not len(data):
@@ -66,11 +74,7 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     stops = np.empty(len(data), bool)
     stops[-1], stops[:-1] = True, fresh[1:] | ~solid[1:]
     ends = np.flatnonzero(solid & stops) + 1
-    size = 1 << max(20, int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, U64)
-    np.cumsum((data.astype(U64) + U64(1)) * _powers(BASE, size)[: len(data)], out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _powers(UNBASE, size)[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    return slice_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingle_table(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
