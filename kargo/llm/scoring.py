@@ -1,7 +1,7 @@
 """Score whole texts with a context-tree model and with smoothed word counts.
 
 Words, and the pieces that the context tree scores, are told apart by hash.  Those
-that make up at least one in 2**20 of all are at most 2**20 many and are
+that make up at least one in 2**22 of all are at most 2**22 many and are
 broadcast; all others are joined to their values.
 
 Defined cases: null text counts as empty and is scored as such; without any
