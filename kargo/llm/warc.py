@@ -2,7 +2,8 @@
 
 Archives are first written as crawlers often leave them: one gzip stream per
 file.  The normaliser inflates each file once, from front to back, writes every
-record as a member of its own, and keeps a table of offsets beside the archives.
+record as a member of its own, and keeps a table of offsets in the folder ``index``
+beside the archives, so they can be read without the job that wrote them.
 Only one record is held in memory at a time.
 
 A payload that occurs more than once is stored with the page of the smallest
@@ -30,8 +31,6 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kargo.session import materialize
-
 END = "\r\n\r\n"
 INDEX = "archive string, offset long, length long, record_id string, record_type string"
 
@@ -126,7 +125,13 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds)], names)
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(source).select("path")
-    return materialize(files.mapInArrow(rewrite, INDEX))
+    files.mapInArrow(rewrite, INDEX).write.parquet(f"{target}/index")
+    return archive_index(spark, target)
+
+
+def archive_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Offset table of a folder of normalised archives; archives that it doesn't name come from attempts that failed."""
+    return spark.read.schema(INDEX).parquet(f"{folder}/index")
 
 
 def read_records(index: DataFrame) -> DataFrame:

@@ -22,6 +22,8 @@ def test_pages_are_read_back(spark, tmp_path):
         code = base64.b32encode(hashlib.sha1(h.encode()).digest()).decode()
         want.append((i, len(h.encode()), code, "response" if stored else "revisit", None if stored else first[h]))
     assert sorted(((r.page, r.payload_bytes, r.payload_digest, r.record_type, r.first) for r in got), key=str) == sorted(want, key=str)
+    # The folder is enough to read the records again.
+    assert warc.read_records(warc.archive_index(spark, str(tmp_path / "out"))).count() == len(ids)
     # Archives stay valid gzip files as a whole.
     whole = b"".join(gzip.open(p).read() for p in (tmp_path / "out").glob("*.gz"))
     assert whole.count(b"WARC-Type: ") == len(ids)
