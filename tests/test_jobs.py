@@ -67,6 +67,13 @@ def test_clean_rerun_leaves_same_rows(spark, data_dir):
     assert all(counts[u] == per[u] for u in cleaned)
 
 
+def test_written_rows_hold_no_columns_of_their_upload(spark, data_dir):
+    out = tempfile.mkdtemp(prefix="kargo-clean-")
+    io_jobs.clean_uploads_job(spark, os.path.join(data_dir, "sf0.001"), out)
+    written = spark.read.parquet(os.path.join(out, "cleaned-*"))
+    assert set(written.columns) == {*io_jobs.CLEANED_COLUMNS, "filled", "n_routes"}
+
+
 def changed_tables(spark, data_dir, folder, **changes):
     """A folder of tables like ``folder``, with some of them replaced."""
     out = tempfile.mkdtemp(prefix="kargo-tables-")

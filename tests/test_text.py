@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from kargo.functions.text import is_plain_decimal, normalize_key, parse_volume
+from kargo.functions.text import is_plain_decimal, normalize_key, parse_volume, strip_ws, unique_names
 
 VOLUMES = [
     (None, 0.0), ("", 0.0), ("abc", 0.0), ("63.500", 63500.0), ("1,5", 1.5), ("1.234,56", 1234.56),
@@ -41,3 +41,16 @@ def test_plain_decimal(spark):
     df = spark.createDataFrame(cases, "v string, want boolean")
     for r in df.select("v", "want", is_plain_decimal(F.col("v")).alias("got")).collect():
         assert r.got == r.want, r.v
+
+
+def test_white_space_of_all_kinds(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    df = spark.createDataFrame([(w, f"{w}{w}a{w} b{w}") for w in spaces], "w string, v string")
+    for r in df.select("w", "v", strip_ws(F.col("v")).alias("stripped"), normalize_key(F.col("v")).alias("key")).collect():
+        assert (r.stripped, r.key) == (r.v.strip(), "a b"), hex(ord(r.w))
+
+
+@pytest.mark.parametrize("expression", [parse_volume, normalize_key, unique_names])
+def test_input_is_computed_once(expression):
+    """An input that is repeated is computed again, with everything that it is made of."""
+    assert str(expression(F.col("given"))).count("given") == 1
