@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from kargo.plans import forecast, forecast_runs, io_jobs
+from kargo.plans import forecast, forecast_runs, io_jobs, sheets
 from kargo.session import finished_folders
 
 
@@ -74,6 +74,13 @@ def test_written_rows_hold_no_columns_of_their_upload(spark, data_dir):
     assert set(written.columns) == {*io_jobs.CLEANED_COLUMNS, "filled", "n_routes"}
 
 
+def test_routes_are_ranked_by_keys_alone(spark, data_dir):
+    """No cells are sorted and written to find the position of a route."""
+    ranked = sheets.order_routes(spark, os.path.join(data_dir, "sf0.001"))
+    columns = {c for f in ranked.inputFiles() for c in spark.read.parquet(f).columns}
+    assert columns == {"upload_file_id", "origin_key", "destination_key", "commodity_key", "_place"}
+
+
 def changed_tables(spark, data_dir, folder, **changes):
     """A folder of tables like ``folder``, with some of them replaced."""
     out = tempfile.mkdtemp(prefix="kargo-tables-")
