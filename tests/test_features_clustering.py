@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kargo.operators.cleaning import SheetPipeline
 from kargo.operators import kmeans
-from kargo.operators.clustering import centroid_distance, silhouette
+from kargo.operators.clustering import centroid_distance, distance_sums, silhouette
 from kargo.operators.features import FeaturePlan
 from kargo.operators.windows import dense_position, trailing_mean
 from kargo.plans.clustering import route_segments, standardized_vectors
@@ -213,6 +213,14 @@ def test_silhouette_over_several_blocks(spark, monkeypatch):
     assert silhouette(pts, labels).first().silhouette == pytest.approx(np.mean(scores))
 
 
+def test_distances_are_summed_per_cluster():
+    """More points than are measured at once, and not a multiple of that."""
+    rng = np.random.default_rng(3)
+    a, b, member = rng.normal(size=(75, 3)), rng.normal(size=(40, 3)), np.eye(4)[rng.integers(0, 4, 40)]
+    plain = np.sqrt(((a[:, None] - b) ** 2).sum(2)) @ member
+    assert distance_sums(a, b, member) == pytest.approx(plain)
+
+
 def test_columns_of_one_name_are_averaged_apart(spark):
     """Headers a, a and a.1: the second is renamed to a.1, as the third is called already."""
     found = feature_averages(_features(spark, ["a", "a", "a.1"], [["1", "10", "100"], ["3", "30", "300"]]).matrix, 2)
