@@ -153,6 +153,13 @@ def test_empty_clusters_move_apart():
     assert sorted(moved) == [7.275, 9.0, 20.0]
 
 
+def test_far_points_are_found_only_for_empty_clusters():
+    z, centres = np.array([[0.0], [1.0], [9.0]]), np.array([[[0.0], [9.0]]])
+    fit = kmeans.begin(2, "random", 1, 0, 300) | {"centres": centres}
+    counts, _, _, far = kmeans.survey(fit, 1, np.arange(3), z)[0]
+    assert list(counts) == [2, 1] and far == []
+
+
 def test_vectors_are_computed_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
