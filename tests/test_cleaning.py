@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kargo.operators.cleaning import SheetPipeline
+from kargo.sources.sheets import distinct_rows
 from tests.helpers import rows_by, sheet
 
 HEADERS = ["No", "Daerah Asal", "Daerah Tujuan", "Komoditas", "Volume", "Satuan", "Catatan"]
@@ -126,3 +127,12 @@ def test_routes_are_merged_without_their_cells(spark):
     assert "SortAggregate" not in p.routes._jdf.queryExecution().executedPlan().toString()
     merged = p.cleaned.collect()
     assert [(m.origin, m.volume, m.cells) for m in merged] == [("A ", 3.0, {"Note": "first"})]
+
+
+def test_rows_without_copies_stay_in_place(spark):
+    rows = [(upload, i, [str(i)]) for upload in (2, 1) for i in range(40)]
+    again = [(1, 5, ["5"]), (1, 5, ["5"])]
+    found = distinct_rows(spark.createDataFrame(rows + again, "upload_file_id long, row_idx long, cells array<string>").coalesce(1)).collect()
+    assert sorted(map(tuple, found)) == sorted(rows)
+    beside = set(range(8))  # rows next to a copy are compared with it
+    assert [tuple(r) for r in found if r.upload_file_id == 2 or r.row_idx not in beside] == [r for r in rows if r[0] == 2 or r[1] not in beside]
