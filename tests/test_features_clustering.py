@@ -232,3 +232,10 @@ def test_columns_of_one_name_are_averaged_apart(spark):
     """Headers a, a and a.1: the second is renamed to a.1, as the third is called already."""
     found = feature_averages(_features(spark, ["a", "a", "a.1"], [["1", "10", "100"], ["3", "30", "300"]]).matrix, 2)
     assert sorted(r.moving_avg for r in found.where("new_row_idx = 1").collect()) == [2.0, 20.0, 200.0]
+
+
+def test_columns_that_are_no_features_are_not_read(spark):
+    fp = _features(spark, ["n", "s"], [["1", "5"], ["2", "6"], ["3", "7"], ["4", "x"]])
+    assert [r.header for r in fp.coerce_numeric.collect()] == ["s"]
+    assert fp.coerced_medians.count() == 0
+    assert [(r.feature, r.value) for r in fp.matrix.orderBy("new_row_idx").collect()] == [("n", 1.0), ("n", 2.0), ("n", 3.0), ("n", 4.0)]
