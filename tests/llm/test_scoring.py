@@ -14,17 +14,11 @@ def plain_score(texts: list[str], text: str) -> float:
     """log10 probability of ``text`` by the definition: a tree of dictionaries, one context at a time."""
 
     def steps(value):
-        data = b"\xff" + value.encode() + b"\xff"
-        start, first = 0, 0  # the white space before the word, and where its current piece begins
-        for i in range(1, len(data)):
-            if i - first > context_tree.PIECE:
-                first = i - 1
-            low = start if first == start else max(start, first + 1 - context_tree.DEPTH)
-            context = data[max(low, i - context_tree.DEPTH) : i][::-1].ljust(context_tree.DEPTH, b"\xfe")
+        data = b"\xff" * context_tree.DEPTH + value.encode() + b"\xff"
+        for i in range(context_tree.DEPTH, len(data)):
+            context = data[i - context_tree.DEPTH : i][::-1]
             for bit in range(8):
                 yield context, (data[i] | 256) >> (8 - bit), data[i] >> (7 - bit) & 1
-            if data[i] in b" \t\n\x0b\x0c\r\xff":
-                start = first = i
 
     counts = collections.defaultdict(lambda: [0, 0])
     children = collections.defaultdict(set)
@@ -65,6 +59,14 @@ def test_model_equals_a_plain_context_tree(spark):
         assert math.isclose(got[i].bits_per_byte, -want * math.log2(10) / (len(text.encode()) + 1), rel_tol=1e-9)
 
 
+def test_earlier_words_are_context(spark):
+    """What follows "a" depends only on the word before it."""
+    texts = ["up a x", "to a y"] * 40 + ["up a x", "up a y"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in scoring.score_texts(df, df.doc_id >= 80).collect()}
+    assert got[80] > got[81] + 1
+
+
 def test_rare_entries_are_joined(spark, monkeypatch):
     texts = [f"word{i % 7} other{i} the" for i in range(60)]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
