@@ -7,8 +7,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from kargo.operators.cleaning import SheetPipeline
 from kargo.plans import forecast, forecast_runs, io_jobs, sheets
 from kargo.session import finished_folders
+from tests.helpers import sheet
 
 
 def stopped_write(*path: str) -> None:
@@ -121,3 +123,23 @@ def test_cleaned_sheets_are_forecast(spark, data_dir):
     assert {r.tipe_file for r in new} == {"muat", "bongkar", "antarpulau", "ekspor"} and all(r.status in ("completed", "error") for r in new)
     found = {r.prediction_result_id: r.n for r in run.forecasts.groupBy("prediction_result_id").agg(F.count("*").alias("n")).collect()}
     assert {r.id: r.total_predicted for r in new if r.total_predicted} == found != {}
+
+
+def two_uploads(spark, folder: str) -> str:
+    """Tables of two uploads of one kind and month that share a route."""
+    header = ["Asal", "Tujuan", "Komoditas", "Volume"]
+    (a, heads), (b, more) = (sheet(spark, u, header, [["P", "Q", "Beras", "2"], ["p ", "Q", "beras", "3"], ["P", f"R{u}", "Gula", "1"]]) for u in (1, 2))
+    uploads = spark.createDataFrame([(u, "muat", 5, 2024, "processed") for u in (1, 2)], "id long, tipe_file string, bulan int, tahun int, status string")
+    for name, table in {"sheet_rows": a.unionByName(b), "sheet_headers": heads.unionByName(more), "upload_files": uploads}.items():
+        table.write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def no_cells(*_):
+    raise AssertionError("keys and volumes of routes need no cells")
+
+
+def test_monthly_route_volumes_fetch_no_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SheetPipeline, "with_roles", no_cells)
+    got = sheets.route_monthly_volume(spark, two_uploads(spark, str(tmp_path))).collect()
+    assert {(r.destination_key, r.commodity_key, r.volume, r.n_uploads) for r in got} == {("q", "beras", 10.0, 2), ("r1", "gula", 1.0, 1), ("r2", "gula", 1.0, 1)}
