@@ -143,3 +143,9 @@ def test_monthly_route_volumes_fetch_no_cells(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(SheetPipeline, "with_roles", no_cells)
     got = sheets.route_monthly_volume(spark, two_uploads(spark, str(tmp_path))).collect()
     assert {(r.destination_key, r.commodity_key, r.volume, r.n_uploads) for r in got} == {("q", "beras", 10.0, 2), ("r1", "gula", 1.0, 1), ("r2", "gula", 1.0, 1)}
+
+
+def test_reupload_overlap_fetches_no_cells(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(SheetPipeline, "with_roles", no_cells)
+    (pair,) = sheets.reupload_overlap(spark, two_uploads(spark, str(tmp_path))).collect()
+    assert (pair.upload_a, pair.upload_b, pair.shared_routes, pair.same_volume, pair.overlap) == (1, 2, 1, 1, 0.5)
