@@ -87,6 +87,37 @@ def test_members_of_a_large_group_meet_few_texts(spark):
     assert sum(got[i] == got[j] for i, j in linked) >= 0.99 * len(linked) > 1000
 
 
+def test_later_texts_of_a_bucket_are_linked(spark):
+    """Two texts that are alike share buckets only with an earlier text that is like neither."""
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words[:130] + [f"x{i}" for i in range(70)]), " ".join(words), " ".join([*words[:195], "y"])]
+    sampler = spark.sparkContext.broadcast(near_copies.Sampler(np.zeros(near_copies.DF_BUCKETS)))
+    df = spark.createDataFrame([(bytes([i]), t) for i, t in enumerate(texts)], "node binary, text string")
+    nodes = df.select("node", near_copies.text_keys(F.col("text"), sampler).sketch.alias("sketch"))
+    bucket = near_copies.met(df.select(F.lit(1).alias("key"), "node", F.col("node").alias("rank")))
+    assert {(r.node, r.leader) for r in bucket.collect()} == {(b"\1", b"\0"), (b"\2", b"\0")}
+    apart = near_copies.still_apart(bucket, spark.createDataFrame([], "node binary, root binary"), nodes, 0.6)
+    found = near_copies.linked(apart, df, sampler, 0.8).collect()
+    assert [{r.node, r.leader} for r in found] == [{b"\1", b"\2"}]
+
+
+def test_no_link_of_a_large_group_is_lost(spark):
+    """Edits of one text, most of them too far from the earliest texts: every linked pair is in one class."""
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for _ in range(400):
+        new = list(base)
+        for place in rng.sample(range(200), rng.randint(2, 8)):
+            new[place] = str(rng.random())
+        texts.append(" ".join(new))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_copies.copy_classes(df).collect()}
+    sets = [shingle_set(t) for t in texts]
+    linked = [(i, j) for i in range(400) for j in range(i) if len(sets[i] & sets[j]) >= 0.81 * len(sets[i] | sets[j])]
+    assert len(linked) > 100 and all(got[i] == got[j] for i, j in linked)
+
+
 def test_one_row_of_each_class_stays(spark):
     """Ids that repeat with other texts, missing ids, repeated rows and a column named as one of the operator's own."""
     rows = [(1, "a b c", "x"), (1, "d e f", "x"), (2, "a b c", "y"), (None, "d e f", "y"), (None, "g", "z"), (3, "h", "z"), (3, "h", "z"), (4, None, "z"), (5, None, "z")]
